@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -39,6 +40,8 @@ def normalize(value, digits: int = 9):
         return tuple(normalize(v, digits) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v, digits) for v in value)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
