@@ -50,11 +50,11 @@ def split_ratings(
     return ratings.withColumn("is_train", split_bucket(k, seed) < threshold)
 
 
-def train_part(split: DataFrame) -> DataFrame:
+def training_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("is_train")).drop("is_train")
 
 
-def test_part(split: DataFrame) -> DataFrame:
+def held_out_rows(split: DataFrame) -> DataFrame:
     return split.where(~F.col("is_train")).drop("is_train")
 
 

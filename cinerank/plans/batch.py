@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from cinerank.operators import evaluation, preferences, ranking, recommend, training
 from cinerank.operators.split import split_ratings as keyed_split
 from cinerank.operators.split import shift_ratings as shift
-from cinerank.operators.split import test_part, train_part
+from cinerank.operators.split import held_out_rows, training_rows
 from cinerank.settings import DEFAULT_N, DEFAULT_RANK, TrainSettings, new_run_dir, table_path
 from cinerank.sources import exports, model_store, ratings, tables
 
@@ -187,7 +187,7 @@ def refresh_model(
     Returns (factors as stored, report or None, version folder).
     """
     split = keyed_split(ratings_rows, train_fraction=settings.train_fraction, seed=settings.seed).persist()
-    model = training.fit(train_part(split), settings)
+    model = training.fit(training_rows(split), settings)
     users = model.userFactors.select("id", "features")
     items = model.itemFactors.select("id", "features")
     folder = model_store.save_model(spark, users, items, location, settings.rank)
@@ -195,7 +195,7 @@ def refresh_model(
     stored_items = spark.read.parquet(f"{folder}/item")
     report = None
     if evaluate:
-        scored = evaluation.predict_pairs(test_part(split), stored_users, stored_items, settings.rank)
+        scored = evaluation.predict_pairs(held_out_rows(split), stored_users, stored_items, settings.rank)
         report = evaluation.error_metrics(scored)
     return model_store.factors_of(stored_users, stored_items), report, folder
 
@@ -245,7 +245,7 @@ def sweep_configurations(
     stored, so the served model is untouched.
     """
     split = keyed_split(_usable_ratings(spark, tables_dir, keep=("rating_id",))).persist()
-    train, test = train_part(split), test_part(split)
+    train, test = training_rows(split), held_out_rows(split)
     rows = []
     for implicit, shifted, nonnegative, rank, iterations in configurations:
         settings = TrainSettings(
@@ -312,7 +312,7 @@ def evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = keyed_split(
         _rated_rows(spark, tables_dir).select("rating_id", "user_id", F.col("movie_id").alias("item_id"), "rating")
     )
-    return evaluation.error_metrics(evaluation.predict_pairs(test_part(rows), users, items, DEFAULT_RANK))
+    return evaluation.error_metrics(evaluation.predict_pairs(held_out_rows(rows), users, items, DEFAULT_RANK))
 
 
 # ---------------------------------------------------------------- known users
