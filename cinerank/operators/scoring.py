@@ -23,9 +23,10 @@ model's catalogue.  Two physical strategies compute exactly the same rows:
   ``row_number`` merges the candidates.  No task holds more than one query
   group and one item block, and no all-pairs table is materialised.
 
-Scores are summed left to right over the vector components in double
-precision, the same order as :func:`cinerank.functions.vectors.dot`, so
-both strategies and the SQL form agree to the last bit.
+Scores are computed in double precision with one matrix product per block.
+They equal the left-to-right sum of :func:`cinerank.functions.vectors.dot`
+up to rounding, and exactly whenever the products are representable, as
+with factors stored at a fixed binary precision.
 """
 
 from __future__ import annotations
@@ -70,13 +71,8 @@ def _vectors_of(arr: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def score_block(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """``queries @ items.T`` summed component by component, left to right."""
-    scores = np.multiply.outer(queries[:, 0], items[:, 0])
-    tmp = np.empty_like(scores)
-    for c in range(1, queries.shape[1]):
-        np.multiply.outer(queries[:, c], items[:, c], out=tmp)
-        scores += tmp
-    return scores
+    """``queries @ items.T`` in double precision (one BLAS call per block)."""
+    return queries @ items.T
 
 
 def select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +80,8 @@ def select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
     Columns must be in ascending item id order: among equal scores the lower
     column wins, both at the cut-off and in the final order.  Cost is linear
-    in the matrix size (one partition, one cumulative count), not a full sort.
+    in the matrix size (one partition pass), not a full sort; rows with ties
+    at the cut-off take one extra pass.
     """
     m, p = scores.shape
     k = min(k, p)
@@ -94,10 +91,14 @@ def select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         cols = np.argsort(-scores, axis=1, kind="stable")
         return cols, np.take_along_axis(scores, cols, axis=1)
     threshold = np.partition(scores, p - k, axis=1)[:, p - k][:, None]
-    above = scores > threshold
-    tied = scores == threshold
-    need = k - above.sum(axis=1, keepdims=True)
-    keep = above | (tied & (np.cumsum(tied, axis=1) <= need))
+    keep = scores >= threshold
+    crowded = np.nonzero(keep.sum(axis=1) > k)[0]
+    if len(crowded):
+        sub, t = scores[crowded], threshold[crowded]
+        above = sub > t
+        tied = sub == t
+        need = k - above.sum(axis=1, keepdims=True)
+        keep[crowded] = above | (tied & (np.cumsum(tied, axis=1) <= need))
     cols = np.nonzero(keep)[1].reshape(m, k)
     top = np.take_along_axis(scores, cols, axis=1)
     order = np.argsort(-top, axis=1, kind="stable")
@@ -378,7 +379,20 @@ def _broadcast_plan(queries, items, spec, schema, item_col, item_vector):
             if batch.num_rows:
                 yield from _score_batch(batch, mat, spec, schema)
 
-    return queries.mapInArrow(run, schema)
+    return _spread(queries).mapInArrow(run, schema)
+
+
+def _spread(queries: DataFrame) -> DataFrame:
+    """Give the query side at least one partition per core.
+
+    Each query row costs a pass over the whole catalogue, so a small query
+    table stored in one file must not be scored by a single task.  Large
+    inputs already have enough partitions and are left untouched (no shuffle).
+    """
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    if queries.rdd.getNumPartitions() < cores:
+        return queries.repartition(cores)
+    return queries
 
 
 def _blocked_plan(queries, items, spec, schema, item_col, item_vector, n_items, items_per_block, queries_per_group):
