@@ -11,13 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.preferences import (
-    align_preferences,
-    reject_reason,
-    request_preferences,
-    visitor_requests_to_answer,
-)
-from cinerank.operators.scoring import all_pair_scores, top_n_by_dot
+from cinerank.operators.preferences import align_preferences, preferences_of, visitor_requests_to_answer
+from cinerank.operators.scoring import all_pair_scores, top_n_by_dot, top_n_for_entries
 from cinerank.settings import DEFAULT_N
 from cinerank.sources.ratings import INT32_MAX, INT32_MIN
 
@@ -136,15 +131,23 @@ def recommend_visitors(
     Requests are validated (malformed ones give nothing), preferences resolved
     (last rating wins, unknown movies ignored), a taste profile built, and
     every item scored as ``sum_i r_i (v_i . v_j) = profile . v_j`` - the
-    re-associated form that never builds the item-item matrix.  Output:
+    re-associated form that never builds the item-item matrix.  With a
+    broadcastable catalogue all of it happens inside the scoring tasks (no
+    shuffle); otherwise profiles come from a grouped aggregate.  Output:
     ``request_id, visitor_id, item_id, score, rank, kept`` where ``kept`` is
     the number of rows kept for the request.
     """
     answer = visitor_requests_to_answer(requests, default_n)
+    narrow = top_n_for_entries(
+        answer, item_vectors, keys=("request_id", "visitor_id"), n="n", item_col="id",
+        kept_col="kept", with_ties=with_ties, **scoring,
+    )
+    if narrow is not None:
+        return narrow
     items = item_vectors.select(F.col("id").alias("item_id"), "features")
-    accepted = requests.where(reject_reason(requests).isNull())
-    profiles = visitor_profiles(align_preferences(request_preferences(accepted), items), rank)
-    queries = answer.join(profiles, "request_id")
+    prefs = preferences_of(answer)
+    profiles = visitor_profiles(align_preferences(prefs, items), rank)
+    queries = answer.drop("entries").join(profiles, "request_id")
     return top_n_by_dot(
         queries, item_vectors, keys=("request_id", "visitor_id"), vector="profile", n="n", item_col="id",
         kept_col="kept", with_ties=with_ties, rank=rank, **scoring,

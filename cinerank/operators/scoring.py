@@ -195,6 +195,7 @@ class TopNSpec:
     nested: str | None = None
     with_ties: bool = False
     all_pairs: bool = False
+    entries: str | None = None
 
 
 def _output_schema(queries: DataFrame, spec: TopNSpec) -> T.StructType:
@@ -237,8 +238,42 @@ def _batch_result(batch: pa.RecordBatch, spec: TopNSpec, schema: T.StructType, r
     ))
 
 
-def _query_arrays(batch: pa.RecordBatch, spec: TopNSpec):
-    rows, qvec = _vectors_of(batch.column(batch.schema.get_field_index(spec.vector)), spec.rank)
+def _profiles_of(arr: pa.Array, mat: ItemMatrix) -> tuple[np.ndarray, np.ndarray]:
+    """Taste profiles from per-row ``(pos, item_id, rating)`` lists.
+
+    For an item listed twice in a row the entry with the largest position
+    wins; items missing from ``mat`` are ignored.  Returns the rows with at
+    least one known item and their profiles ``sum_i rating_i * v_i``.
+    """
+    arr = arr.combine_chunks() if isinstance(arr, pa.ChunkedArray) else arr
+    k = mat.vectors.shape[1]
+    values = pc.list_flatten(arr)
+    if len(values) == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros((0, k))
+    row = pc.list_parent_indices(arr).to_numpy(zero_copy_only=False).astype(np.int64)
+    pos = values.field("pos").to_numpy(zero_copy_only=False).astype(np.int64)
+    item = values.field("item_id").fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False).astype(np.int64)
+    rating = values.field("rating").to_numpy(zero_copy_only=False).astype(np.float64)
+    order = np.lexsort((pos, item, row))
+    row, item, rating = row[order], item[order], rating[order]
+    last = np.ones(len(row), dtype=bool)
+    last[:-1] = (row[1:] != row[:-1]) | (item[1:] != item[:-1])
+    at = np.searchsorted(mat.ids, item)
+    known = last & (at < len(mat.ids))
+    known[known] = mat.ids[at[known]] == item[known]
+    row, at, rating = row[known], at[known], rating[known]
+    if len(row) == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros((0, k))
+    starts = np.nonzero(np.r_[True, row[1:] != row[:-1]])[0]
+    profiles = np.add.reduceat(rating[:, None] * mat.vectors[at], starts, axis=0)
+    return row[starts], profiles
+
+
+def _query_arrays(batch: pa.RecordBatch, spec: TopNSpec, mat: ItemMatrix | None = None):
+    if spec.entries:
+        rows, qvec = _profiles_of(batch.column(batch.schema.get_field_index(spec.entries)), mat)
+    else:
+        rows, qvec = _vectors_of(batch.column(batch.schema.get_field_index(spec.vector)), spec.rank)
     take = pa.array(rows, type=pa.int64())
     if isinstance(spec.n, int):
         n = np.full(len(rows), spec.n, dtype=np.int64)
@@ -254,7 +289,7 @@ def _query_arrays(batch: pa.RecordBatch, spec: TopNSpec):
 
 def _score_batch(batch: pa.RecordBatch, mat: ItemMatrix, spec: TopNSpec, schema: T.StructType):
     """Result batches of one query batch against one item matrix."""
-    rows, qvec, n, self_ids = _query_arrays(batch, spec)
+    rows, qvec, n, self_ids = _query_arrays(batch, spec, mat)
     if spec.all_pairs:
         for r, ids, sc in _all_for_rows(qvec, mat):
             yield _batch_result(batch, spec, schema, rows[r], ids, sc)
@@ -337,6 +372,46 @@ def top_n_by_dot(
     )
 
 
+def top_n_for_entries(
+    queries: DataFrame,
+    items: DataFrame,
+    *,
+    keys: tuple[str, ...] | list[str],
+    entries: str = "entries",
+    n: int | str = 6,
+    item_col: str = "item_id",
+    item_vector: str = "features",
+    kept_col: str | None = None,
+    nested: str | None = None,
+    with_ties: bool = False,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    **_blocked_sizes,
+) -> DataFrame | None:
+    """Top n items for rows that carry rated items instead of a vector.
+
+    ``entries`` is an ``ARRAY<STRUCT<pos, item_id, rating>>`` column.  Each
+    task builds the rows' taste profiles from the broadcast item matrix
+    (last rating of a repeated item wins, unknown items ignored) and scores
+    them at once, so the request log is never shuffled.  Rows without a known
+    item give nothing.  Returns None when the catalogue is too large to
+    broadcast; callers then build profiles with a grouped aggregate and use
+    :func:`top_n_by_dot` (``_blocked_sizes`` are that plan's settings).
+    """
+    keys = tuple(keys)
+    n_items, k = _catalogue_stats(items, item_vector)
+    if n_items * k * 8 > max_broadcast_bytes:
+        return None
+    spec = TopNSpec(
+        keys, entries, n, k, None, "item_id", "score", "rank", kept_col, nested, with_ties, entries=entries
+    )
+    schema = _output_schema(queries, spec)
+    if isinstance(n, str):
+        queries = queries.where(F.col(n) >= 1)
+    extra = [n] if isinstance(n, str) else []
+    queries = queries.select(*dict.fromkeys([*keys, entries, *extra]))
+    return _broadcast_plan(queries, items, spec, schema, item_col, item_vector)
+
+
 def all_pair_scores(
     queries: DataFrame,
     items: DataFrame,
