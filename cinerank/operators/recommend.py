@@ -51,6 +51,11 @@ def recommend_for_requests(
     )
 
 
+def predict(requests: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame, **scoring) -> DataFrame:
+    """A user's n highest predicted ratings: the same question as known-user recommendations."""
+    return recommend_for_requests(requests, user_vectors, item_vectors, **scoring)
+
+
 def recommend_all_users(
     user_vectors: DataFrame, item_vectors: DataFrame, n: int = DEFAULT_N, nested: str | None = "recommendations",
     **scoring,

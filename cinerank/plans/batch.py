@@ -187,16 +187,19 @@ def refresh_model(
     Returns (factors as stored, report or None, version folder).
     """
     split = keyed_split(ratings_rows, train_fraction=settings.train_fraction, seed=settings.seed).persist()
-    model = training.fit(training_rows(split), settings)
-    users = model.userFactors.select("id", "features")
-    items = model.itemFactors.select("id", "features")
-    folder = model_store.save_model(spark, users, items, location, settings.rank)
-    stored_users = spark.read.parquet(f"{folder}/user")
-    stored_items = spark.read.parquet(f"{folder}/item")
-    report = None
-    if evaluate:
-        scored = evaluation.predict_pairs(held_out_rows(split), stored_users, stored_items, settings.rank)
-        report = evaluation.error_metrics(scored)
+    try:
+        model = training.fit(training_rows(split), settings)
+        users = model.userFactors.select("id", "features")
+        items = model.itemFactors.select("id", "features")
+        folder = model_store.save_model(spark, users, items, location, settings.rank)
+        stored_users = spark.read.parquet(f"{folder}/user")
+        stored_items = spark.read.parquet(f"{folder}/item")
+        report = None
+        if evaluate:
+            scored = evaluation.predict_pairs(held_out_rows(split), stored_users, stored_items, settings.rank)
+            report = spark.createDataFrame([evaluation.error_metrics(scored).first()])
+    finally:
+        split.unpersist()
     return model_store.factors_of(stored_users, stored_items), report, folder
 
 
@@ -291,14 +294,13 @@ def predict_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rated row paired with its (user, movie) prediction, once per row.
 
-    Predictions are made once per distinct pair and joined back, so a pair
-    rated d times gives d rows.
+    A pair's prediction depends only on the pair, so scoring each rating row
+    in place gives exactly the rows of predicting distinct pairs and joining
+    them back (a pair rated d times gives d rows), without the extra
+    aggregation and join shuffles.  :func:`evaluation.join_actuals` does the
+    join for predictions that come from elsewhere.
     """
-    users, items = _stored_model(spark, tables_dir)
-    actuals = _rated_rows(spark, tables_dir).select("user_id", F.col("movie_id").alias("item_id"), "rating")
-    pairs = actuals.select("user_id", "item_id").distinct()
-    predicted = evaluation.predict_pairs(pairs, users, items, DEFAULT_RANK)
-    return evaluation.join_actuals(actuals, predicted).select("user_id", "item_id", "rating", "prediction")
+    return predict_pairs(spark, tables_dir).select("user_id", "item_id", "rating", "prediction")
 
 
 def evaluate_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:

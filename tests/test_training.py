@@ -135,3 +135,22 @@ def test_sweep_reports_one_row_per_configuration(spark, sf001):
     assert len(report) == 2
     for r in report:
         assert math.isfinite(r.mse) and r.rmse == pytest.approx(math.sqrt(r.mse))
+
+
+def test_native_and_factor_table_scoring_agree(spark, data_root):
+    from cinerank.operators import recommend
+
+    rows = batch.read_ratings_table(spark, f"{data_root}/sf0.001")
+    model = training.fit(rows, TrainSettings())
+    native = training.native_predictions(model, rows.select("user_id", "item_id", "rating"))
+    ours = evaluation.predict_pairs(rows, model.userFactors, model.itemFactors, 10)
+    joined = native.join(ours.withColumnRenamed("prediction", "p2"), ["user_id", "item_id", "rating"])
+    assert joined.where(F.abs(F.col("prediction") - F.col("p2")) > 1e-4 * (1 + F.abs("p2"))).count() == 0
+    users = rows.select("user_id").distinct()
+    native_top = training.native_recommendations(model, users, 6)
+    requests = users.select(F.col("user_id").cast("bigint").alias("request_id"), "user_id", F.lit(6).alias("n"))
+    ours_top = recommend.recommend_for_requests(requests, model.userFactors, model.itemFactors)
+    a = {(r.user_id, r.rank): r.score for r in native_top.collect()}
+    b = {(r.user_id, r.rank): r.score for r in ours_top.collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) <= 1e-4 * (1 + abs(b[k])) for k in a)
