@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.preferences import align_preferences, preferences_of, visitor_requests_to_answer
+from cinerank.operators.joins import skew_split_join
 from cinerank.operators.scoring import all_pair_scores, top_n_by_dot, top_n_for_entries
 from cinerank.settings import DEFAULT_N
 from cinerank.sources.ratings import INT32_MAX, INT32_MIN
@@ -75,12 +76,14 @@ def flatten_recommendations(nested: DataFrame, column: str = "recommendations")
     )
 
 
-def lookup_recommendations(requests: DataFrame, stored: DataFrame) -> DataFrame:
+def lookup_recommendations(requests: DataFrame, stored: DataFrame, **skew) -> DataFrame:
     """Answer requests from stored per-user lists: the first min(n, list) entries.
 
-    ``stored`` holds flat ``user_id, item_id, score, rank`` rows.
+    ``stored`` holds flat ``user_id, item_id, score, rank`` rows, ideally
+    bucketed by user.  Users that dominate the request log are served from a
+    broadcast of their own lists, so a hot user never lands in one task.
     """
-    return requests.join(stored, "user_id").where(F.col("rank") <= F.col("n")).select(
+    return skew_split_join(requests, stored, "user_id", **skew).where(F.col("rank") <= F.col("n")).select(
         "request_id", "user_id", "item_id", "score", "rank"
     )
 

@@ -358,14 +358,15 @@ def flatten_recommendations(spark: SparkSession, tables_dir: str, n: int = DEFAU
 def lookup_user_recommendations(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Answer known-user requests from stored per-user top-n lists.
 
-    The lists are computed once and written to a table; requests then only
-    look them up.
+    The lists are computed once and written as a table bucketed by user, so
+    answering a request log shuffles only the requests; users that dominate
+    the log are split off and served from a broadcast of their lists.
     """
-    lists_table = new_run_dir(spark, "user_lists")
-    tables.write_table(spark, flatten_recommendations(spark, tables_dir, n), lists_table)
-    stored = tables.read_table(spark, lists_table)
+    lists = tables.write_bucketed(
+        spark, flatten_recommendations(spark, tables_dir, n), new_run_dir(spark, "user_lists"), "user_id"
+    )
     answer, _ = recommend.known_user_requests(_user_requests(spark, tables_dir))
-    return recommend.lookup_recommendations(answer, stored)
+    return recommend.lookup_recommendations(answer, spark.table(lists))
 
 
 def export_user_recommendations_json(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,3 +61,25 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType | None = No
 def write_jdbc(rows: DataFrame, url: str, table: str, mode: str = "overwrite", properties: dict | None = None) -> None:
     """Save rows to a relational table (Spark's JDBC writer, in parallel)."""
     rows.write.jdbc(url, table, mode=mode, properties=properties or {})
+
+
+def write_bucketed(
+    spark: SparkSession, rows: DataFrame, location: str, key: str, buckets: int | None = None
+) -> str:
+    """Write rows bucketed and sorted by ``key`` and register them as a table.
+
+    Later joins on ``key`` read the buckets in place and shuffle only the
+    other side.  The bucket count defaults to the session's shuffle
+    partitions.  Returns the table name.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "t_" + location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    (
+        rows.write.bucketBy(buckets, key)
+        .sortBy(key)
+        .format("parquet")
+        .option("path", location)
+        .mode("errorifexists")
+        .saveAsTable(name)
+    )
+    return name

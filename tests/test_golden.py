@@ -184,3 +184,14 @@ def test_affinity_is_symmetric_dot_product(spark, items):
     assert len(aff) == 49
     assert aff[(5, 5)] == 4.25 and aff[(5, 2)] == 0.5 and aff[(8, 5)] == -1.75
     assert all(aff[(a, b)] == aff[(b, a)] for a, b in aff)
+
+
+def test_skew_split_join_matches_plain_join(spark):
+    from cinerank.operators.joins import hot_keys, skew_split_join
+
+    big = spark.range(0, 30_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 5 = 0 THEN NULL ELSE id % 100 END AS k")
+    small = spark.range(0, 50).selectExpr("id % 25 AS k", "id AS v")
+    assert hot_keys(big, "k", max_hot_keys=10, min_rows=100) == [7]
+    split = skew_split_join(big, small, "k", max_hot_keys=10, min_rows=100)
+    plain = big.join(small, "k")
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0

@@ -77,3 +77,24 @@ def test_rating_files_each_processed_once(spark, odd, tmp_path):
     expected = batch.ingest_rating_files(spark, odd)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert spark.read.parquet(rej).count() == batch.rejected_rating_files(spark, odd).count()
+
+
+def test_retrain_happens_once_enough_ratings_arrived(spark, data_root, tmp_path):
+    from cinerank.sources import model_store
+
+    feed = spark.read.parquet(table_path(f"{data_root}/sf0.001", "movie_ratings"))
+    source = tmp_path / "feed"
+    _land(feed.where("rating_id % 4 = 0"), source, "a")
+    args = dict(ratings_table=str(tmp_path / "ratings"), model_location=str(tmp_path / "models"),
+                log_table=str(tmp_path / "log"), checkpoint=str(tmp_path / "ck"))
+    jobs.retrain_stream(spark, str(source), min_new_ratings=2000, **args)
+    assert jobs.read_batches(spark, args["log_table"], jobs.RETRAIN_LOG_SCHEMA).count() == 0
+    _land(feed.where("rating_id % 4 <> 0"), source, "b")
+    jobs.retrain_stream(spark, str(source), min_new_ratings=2000, **args)
+    jobs.retrain_stream(spark, str(source), min_new_ratings=2000, **args)
+    log = jobs.read_batches(spark, args["log_table"], jobs.RETRAIN_LOG_SCHEMA).collect()
+    assert len(log) == 1
+    total = jobs.read_batches(spark, args["ratings_table"], jobs.INGESTED_SCHEMA).count()
+    assert log[0].ratings_used == total
+    users, items, rank = model_store.load_model(spark, args["model_location"])
+    assert rank == 10 and users.count() > 0 and items.count() > 0
