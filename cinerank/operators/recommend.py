@@ -152,6 +152,7 @@ def recommend_visitors(
     )
     if narrow is not None:
         return narrow
+    scoring.pop("prepared", None)
     items = item_vectors.select(F.col("id").alias("item_id"), "features")
     prefs = preferences_of(answer)
     profiles = visitor_profiles(align_preferences(prefs, items), rank)

@@ -310,6 +310,32 @@ def _matrix(ids: np.ndarray, mat: np.ndarray) -> ItemMatrix:
     return ItemMatrix(ids[order], mat[order])
 
 
+@dataclass(frozen=True)
+class PreparedItems:
+    """A catalogue checked and broadcast once, for reuse across many queries.
+
+    Streaming jobs score every micro-batch against the same catalogue; with
+    a prepared catalogue each batch skips the statistics job, the collect and
+    the broadcast.
+    """
+
+    n_items: int
+    rank: int
+    matrix: object  # a Broadcast of ItemMatrix
+
+
+def prepare_items(
+    items: DataFrame, item_col: str = "item_id", item_vector: str = "features",
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> PreparedItems | None:
+    """Check the catalogue size and broadcast it; None when it is too large."""
+    n_items, k = _catalogue_stats(items, item_vector)
+    if n_items * k * 8 > max_broadcast_bytes:
+        return None
+    matrix = items.sparkSession.sparkContext.broadcast(_collect_items(items, item_col, item_vector, k))
+    return PreparedItems(n_items, k, matrix)
+
+
 def _catalogue_stats(items: DataFrame, vector: str) -> tuple[int, int]:
     row = items.agg(F.count(F.lit(1)).alias("c"), F.max(F.size(vector)).alias("k")).first()
     return int(row["c"]), int(row["k"] or 0)
@@ -335,6 +361,7 @@ def top_n_by_dot(
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
     items_per_block: int = 50_000,
     queries_per_group: int = 20_000,
+    prepared: PreparedItems | None = None,
 ) -> DataFrame:
     """The ``n`` best items per query row by dot product.
 
@@ -354,7 +381,7 @@ def top_n_by_dot(
     identify a query row.
     """
     keys = tuple(keys)
-    n_items, k = _catalogue_stats(items, item_vector)
+    n_items, k = (prepared.n_items, prepared.rank) if prepared else _catalogue_stats(items, item_vector)
     spec = TopNSpec(
         keys, vector, n, rank or k, exclude, out_item, score_col, rank_col, kept_col, nested, with_ties
     )
@@ -365,8 +392,8 @@ def top_n_by_dot(
         return queries.sparkSession.createDataFrame([], schema)
     extra = ([n] if isinstance(n, str) else []) + ([exclude] if exclude else [])
     queries = queries.select(*dict.fromkeys([*keys, vector, *extra]))
-    if n_items * spec.rank * 8 <= max_broadcast_bytes:
-        return _broadcast_plan(queries, items, spec, schema, item_col, item_vector)
+    if prepared or n_items * spec.rank * 8 <= max_broadcast_bytes:
+        return _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared)
     return _blocked_plan(
         queries, items, spec, schema, item_col, item_vector, n_items, items_per_block, queries_per_group
     )
@@ -385,6 +412,7 @@ def top_n_for_entries(
     nested: str | None = None,
     with_ties: bool = False,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    prepared: PreparedItems | None = None,
     **_blocked_sizes,
 ) -> DataFrame | None:
     """Top n items for rows that carry rated items instead of a vector.
@@ -398,8 +426,8 @@ def top_n_for_entries(
     :func:`top_n_by_dot` (``_blocked_sizes`` are that plan's settings).
     """
     keys = tuple(keys)
-    n_items, k = _catalogue_stats(items, item_vector)
-    if n_items * k * 8 > max_broadcast_bytes:
+    n_items, k = (prepared.n_items, prepared.rank) if prepared else _catalogue_stats(items, item_vector)
+    if not prepared and n_items * k * 8 > max_broadcast_bytes:
         return None
     spec = TopNSpec(
         keys, entries, n, k, None, "item_id", "score", "rank", kept_col, nested, with_ties, entries=entries
@@ -409,7 +437,7 @@ def top_n_for_entries(
         queries = queries.where(F.col(n) >= 1)
     extra = [n] if isinstance(n, str) else []
     queries = queries.select(*dict.fromkeys([*keys, entries, *extra]))
-    return _broadcast_plan(queries, items, spec, schema, item_col, item_vector)
+    return _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared)
 
 
 def all_pair_scores(
@@ -443,10 +471,12 @@ def all_pair_scores(
     )
 
 
-def _broadcast_plan(queries, items, spec, schema, item_col, item_vector):
+def _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared=None):
     """Score the query side in place against a broadcast item matrix."""
     spark: SparkSession = queries.sparkSession
-    matrix = spark.sparkContext.broadcast(_collect_items(items, item_col, item_vector, spec.rank))
+    matrix = prepared.matrix if prepared else spark.sparkContext.broadcast(
+        _collect_items(items, item_col, item_vector, spec.rank)
+    )
 
     def run(batches):
         mat = matrix.value

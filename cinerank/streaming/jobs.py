@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinerank.operators import evaluation, recommend
 from cinerank.operators.preferences import reject_visitor_requests
+from cinerank.operators.scoring import prepare_items
 from cinerank.settings import DEFAULT_RANK, TrainSettings, new_run_dir, table_path
 from cinerank.sources import model_store
 from cinerank.sources.ratings import FEED_SCHEMA, LINES_SCHEMA, ingest_rating_files, project_feed
@@ -167,11 +168,15 @@ def evaluate_stream(
 def recommend_user_stream(
     spark: SparkSession, source: str, users: DataFrame, items: DataFrame, table: str, rejected: str, checkpoint: str
 ) -> StreamingQuery:
-    """Answer arriving known-user requests, each exactly once."""
+    """Answer arriving known-user requests, each exactly once.
+
+    The catalogue is checked and broadcast once for the whole run.
+    """
+    prepared = prepare_items(items, item_col="id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         answer, rejects = recommend.known_user_requests(batch)
-        write_batch(recommend.recommend_for_requests(answer, users, items), table, batch_id)
+        write_batch(recommend.recommend_for_requests(answer, users, items, prepared=prepared), table, batch_id)
         write_batch(rejects, rejected, batch_id)
 
     return run_to_end(read_stream(spark, source, USER_REQUESTS_SCHEMA), handle, checkpoint)
@@ -180,10 +185,14 @@ def recommend_user_stream(
 def recommend_visitor_stream(
     spark: SparkSession, source: str, items: DataFrame, rank: int, table: str, rejected: str, checkpoint: str
 ) -> StreamingQuery:
-    """Answer arriving anonymous requests, each exactly once; list rejects."""
+    """Answer arriving anonymous requests, each exactly once; list rejects.
+
+    The catalogue is checked and broadcast once for the whole run.
+    """
+    prepared = prepare_items(items, item_col="id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = recommend.recommend_visitors(batch, items, rank).select(
+        recs = recommend.recommend_visitors(batch, items, rank, prepared=prepared).select(
             "request_id", "visitor_id", "item_id", "score", "rank",
             (F.col("kept") - F.col("rank") + 1).cast("int").alias("position"),
         )
