@@ -26,7 +26,6 @@ from cinerank.operators import evaluation, recommend
 from cinerank.operators.preferences import reject_visitor_requests
 from cinerank.operators.scoring import prepare_items
 from cinerank.settings import DEFAULT_RANK, TrainSettings, new_run_dir, table_path
-from cinerank.sources import model_store
 from cinerank.sources.ratings import FEED_SCHEMA, LINES_SCHEMA, ingest_rating_files, project_feed
 
 USER_REQUESTS_SCHEMA = T.StructType(
