@@ -183,7 +183,8 @@ def refresh_model(
     """Split, fit on the training part, store, and report held-out error.
 
     ``ratings_rows`` carries ``rating_id`` for the keyed split.  The model is
-    stored as a new committed version only after the fit succeeded.
+    stored as a new committed version only after the fit succeeded; with
+    ``evaluate`` the held-out ``scored, mse, rmse`` row is stored with it.
     Returns (factors as stored, report or None, version folder).
     """
     split = keyed_split(ratings_rows, train_fraction=settings.train_fraction, seed=settings.seed).persist()
@@ -191,20 +192,20 @@ def refresh_model(
         model = training.fit(training_rows(split), settings)
         users = model.userFactors.select("id", "features")
         items = model.itemFactors.select("id", "features")
-        folder = model_store.save_model(spark, users, items, location, settings.rank)
-        stored_users = spark.read.parquet(f"{folder}/user")
-        stored_items = spark.read.parquet(f"{folder}/item")
         report = None
         if evaluate:
-            scored = evaluation.predict_pairs(held_out_rows(split), stored_users, stored_items, settings.rank)
+            scored = evaluation.predict_pairs(held_out_rows(split), users, items, settings.rank)
             report = spark.createDataFrame([evaluation.error_metrics(scored).first()])
+        folder = model_store.save_model(spark, users, items, location, settings.rank, report)
     finally:
         split.unpersist()
-    return model_store.factors_of(stored_users, stored_items), report, folder
+    stored = model_store.factors_of(spark.read.parquet(f"{folder}/user"), spark.read.parquet(f"{folder}/item"))
+    return stored, report, folder
 
 
 def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full refresh: split 80/20, fit rank 10, store the new model, return it."""
+    """Full refresh: split 80/20, fit rank 10, store the new model and its
+    held-out error, return the stored factors."""
     location = new_run_dir(spark, "models")
     factors, _, _ = refresh_model(spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), location)
     return factors

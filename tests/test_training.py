@@ -154,3 +154,11 @@ def test_native_and_factor_table_scoring_agree(spark, data_root):
     b = {(r.user_id, r.rank): r.score for r in ours_top.collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) <= 1e-4 * (1 + abs(b[k])) for k in a)
+
+
+def test_refresh_stores_report_with_the_model(spark, data_root, tmp_path):
+    rows = batch._usable_ratings(spark, f"{data_root}/sf0.001", keep=("rating_id",))
+    _, report, folder = batch.refresh_model(spark, rows, str(tmp_path / "models"))
+    stored = spark.read.json(f"{folder}/report").first()
+    assert stored.scored == report.first().scored > 0
+    assert stored.rmse == pytest.approx(math.sqrt(stored.mse))
