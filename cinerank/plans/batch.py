@@ -318,6 +318,19 @@ def evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.error_metrics(evaluation.predict_pairs(held_out_rows(rows), users, items, DEFAULT_RANK))
 
 
+def evaluate_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored-model error per user over the feed: ``user_id, scored, mse, rmse``.
+
+    Finds the users the model serves badly.  A grouped aggregate with partial
+    sums, so a user with a large share of the feed costs one row per task.
+    """
+    scored = predict_pairs(spark, tables_dir)
+    err = F.col("rating") - F.col("prediction")
+    return scored.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("scored"), F.avg(err * err).alias("mse")
+    ).withColumn("rmse", F.sqrt("mse"))
+
+
 # ---------------------------------------------------------------- known users
 
 
