@@ -376,9 +376,9 @@ def lookup_user_recommendations(spark: SparkSession, tables_dir: str, n: int = D
     answering a request log shuffles only the requests; users that dominate
     the log are split off and served from a broadcast of their lists.
     """
-    lists = tables.write_bucketed(
-        spark, flatten_recommendations(spark, tables_dir, n), new_run_dir(spark, "user_lists"), "user_id"
-    )
+    folder = new_run_dir(spark, "user_lists")
+    name = "user_lists_" + folder.rsplit("/", 1)[-1]
+    lists = tables.write_bucketed(spark, flatten_recommendations(spark, tables_dir, n), folder, name, "user_id")
     answer, _ = recommend.known_user_requests(_user_requests(spark, tables_dir))
     return recommend.lookup_recommendations(answer, spark.table(lists))
 

@@ -63,16 +63,16 @@ def write_jdbc(rows: DataFrame, url: str, table: str, mode: str = "overwrite", p
 
 
 def write_bucketed(
-    spark: SparkSession, rows: DataFrame, location: str, key: str, buckets: int | None = None
+    spark: SparkSession, rows: DataFrame, location: str, name: str, key: str, buckets: int | None = None
 ) -> str:
-    """Write rows bucketed and sorted by ``key`` and register them as a table.
+    """Write rows bucketed and sorted by ``key`` as the catalog table ``name``.
 
-    Later joins on ``key`` read the buckets in place and shuffle only the
-    other side.  The bucket count defaults to the session's shuffle
-    partitions.  Returns the table name.
+    The table is external (its data lives at ``location``).  Later joins on
+    ``key`` read the buckets in place and shuffle only the other side.  The
+    bucket count defaults to the session's shuffle partitions.  Returns the
+    table name.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = "t_" + location.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
     (
         rows.write.bucketBy(buckets, key)
         .sortBy(key)
