@@ -19,15 +19,27 @@ def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int
 
 
 def top_n_with_ties_per_group(
-    df: DataFrame, group: list[str], score: Column, n: int, rank_col: str = "rank"
+    df: DataFrame, group: list[str], score: str, n: int, rank_col: str = "rank"
 ) -> DataFrame:
     """Every row scoring at least the group's n-th best row; may exceed n.
 
-    ``rank`` is 1 + the number of rows in the group with a strictly better
-    score, counting repeated rows.
+    ``rank`` is 1 + the number of rows in the group with a strictly higher
+    ``score``, counting repeated rows.  Rows are never sorted per group: a
+    histogram of (group, score) counts is built with partial aggregation,
+    each group keeps its n best score values (a partial top-N before the
+    shuffle), ranks follow from cumulative counts over at most n values per
+    group, and the rows join back on (group, score).  A group whose rows all
+    tie - output of any size - is thus never funnelled through one task.
     """
-    w = Window.partitionBy(*group).orderBy(score)
-    return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= n)
+    hist = df.groupBy(*group, score).agg(F.count(F.lit(1)).alias("_count"))
+    best = top_n_per_group(hist, group, [F.col(score).desc()], n, "_value_rank")
+    higher = F.sum("_count").over(
+        Window.partitionBy(*group).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranks = best.select(*group, score, (F.coalesce(higher, F.lit(0)) + 1).cast("int").alias(rank_col)).where(
+        F.col(rank_col) <= n
+    )
+    return df.join(ranks, [*group, score])
 
 
 def worst_first_position(rank: Column, kept: Column) -> Column:

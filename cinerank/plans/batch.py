@@ -143,7 +143,9 @@ def top_rated_per_user(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N)
 def top_rated_per_user_with_ties(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Each user's rows rated at least as high as the n-th best row."""
     rows = _rated_rows(spark, tables_dir).select("user_id", F.col("movie_id").alias("item_id"), "rating")
-    return ranking.top_n_with_ties_per_group(rows, ["user_id"], F.col("rating").desc(), n)
+    return ranking.top_n_with_ties_per_group(rows, ["user_id"], "rating", n).select(
+        "user_id", "item_id", "rating", "rank"
+    )
 
 
 # ---------------------------------------------------------------- training
