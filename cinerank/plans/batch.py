@@ -253,15 +253,17 @@ def sweep_configurations(
     split = keyed_split(_usable_ratings(spark, tables_dir, keep=("rating_id",))).persist()
     train, test = training_rows(split), held_out_rows(split)
     rows = []
-    for implicit, shifted, nonnegative, rank, iterations in configurations:
-        settings = TrainSettings(
-            rank=rank, max_iter=iterations, implicit=implicit, shift=shifted, nonnegative=nonnegative
-        )
-        model = training.fit(train, settings)
-        scored = evaluation.predict_pairs(test, model.userFactors, model.itemFactors, rank)
-        m = evaluation.error_metrics(scored).first()
-        rows.append((implicit, shifted, nonnegative, rank, iterations, m["mse"], m["rmse"]))
-    split.unpersist()
+    try:
+        for implicit, shifted, nonnegative, rank, iterations in configurations:
+            settings = TrainSettings(
+                rank=rank, max_iter=iterations, implicit=implicit, shift=shifted, nonnegative=nonnegative
+            )
+            model = training.fit(train, settings)
+            scored = evaluation.predict_pairs(test, model.userFactors, model.itemFactors, rank)
+            m = evaluation.error_metrics(scored).first()
+            rows.append((implicit, shifted, nonnegative, rank, iterations, m["mse"], m["rmse"]))
+    finally:
+        split.unpersist()
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
@@ -272,7 +274,7 @@ def refresh_and_recommend(spark: SparkSession, tables_dir: str, n: int = DEFAULT
     ``user_id, item_id, score, rank``.
     """
     root = new_run_dir(spark, "refresh")
-    factors, _, folder = refresh_model(
+    _, _, folder = refresh_model(
         spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), f"{root}/models", evaluate=False
     )
     users, items = spark.read.parquet(f"{folder}/user"), spark.read.parquet(f"{folder}/item")
