@@ -47,6 +47,8 @@ from pyspark.sql import types as T
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 # Score-matrix cells computed at once inside a task (32 MiB of doubles).
 _CHUNK_CELLS = 4 << 20
+# Rows asking for at most this many items are ranked together.
+_SMALL_N = 64
 
 
 @dataclass(frozen=True)
@@ -148,24 +150,32 @@ def _top_for_rows(
             hit[pos_ok] = matrix.ids[pos[pos_ok]] == self_ids[start:stop][pos_ok]
             scores[np.nonzero(hit)[0], pos[hit]] = -np.inf
             limit = np.where(hit, np.minimum(n[start:stop], p - 1), limit)
-        kmax = int(limit.max()) if len(limit) else 0
-        cols, top = select_top(scores, kmax)
-        if with_ties:
-            live = limit > 0
-            threshold = np.full(stop - start, np.inf)
-            threshold[live] = top[np.nonzero(live)[0], limit[live] - 1]
-            r, c = np.nonzero(scores >= threshold[:, None])
-            r, c, sc, rk = _rank_with_ties(r, c, scores[r, c])
-            kept = np.bincount(r, minlength=stop - start)[r]
-            parts.append((r + start, matrix.ids[c], sc, rk, kept))
-            continue
-        take = np.arange(cols.shape[1])[None, :] < limit[:, None]
-        r, c = np.nonzero(take)
-        parts.append((r + start, matrix.ids[cols[r, c]], top[r, c], c + 1, limit[r]))
+        # Rows asking for few items do not pay for rows asking for many.
+        for group in (np.nonzero(limit <= _SMALL_N)[0], np.nonzero(limit > _SMALL_N)[0]):
+            if len(group):
+                parts.append(_top_of_group(scores[group], limit[group], group + start, matrix, with_ties))
     if not parts:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0), empty, empty
-    return tuple(np.concatenate([part[i] for part in parts]) for i in range(5))
+    out = tuple(np.concatenate([part[i] for part in parts]) for i in range(5))
+    order = np.lexsort((out[3], out[0]))
+    return tuple(a[order] for a in out)
+
+
+def _top_of_group(scores, limit, rows, matrix: ItemMatrix, with_ties: bool):
+    """(row, item id, score, rank, kept) for one group of rows of a block."""
+    cols, top = select_top(scores, int(limit.max()))
+    if with_ties:
+        live = limit > 0
+        threshold = np.full(len(rows), np.inf)
+        threshold[live] = top[np.nonzero(live)[0], limit[live] - 1]
+        r, c = np.nonzero(scores >= threshold[:, None])
+        r, c, sc, rk = _rank_with_ties(r, c, scores[r, c])
+        kept = np.bincount(r, minlength=len(rows))[r]
+        return rows[r], matrix.ids[c], sc, rk, kept
+    take = np.arange(cols.shape[1])[None, :] < limit[:, None]
+    r, c = np.nonzero(take)
+    return rows[r], matrix.ids[cols[r, c]], top[r, c], c + 1, limit[r]
 
 
 def _all_for_rows(qvec: np.ndarray, matrix: ItemMatrix):
