@@ -206,8 +206,10 @@ def refresh_model(
 
 
 def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full refresh: split 80/20, fit rank 10, store the new model and its
-    held-out error, return the stored factors."""
+    """Full refresh: split 80/20, fit rank 10, store the model with its held-out error.
+
+    Returns the stored factors.
+    """
     location = new_run_dir(spark, "models")
     factors, _, _ = refresh_model(spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), location)
     return factors

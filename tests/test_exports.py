@@ -51,3 +51,12 @@ def test_refresh_and_recommend_writes_every_users_top6(spark, data_root):
     users = batch.read_ratings_table(spark, tables).select("user_id").distinct().count()
     assert 0 < len(per_user) <= users
     assert set(per_user.values()) == {6}
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    from cinerank.__main__ import jobs, main
+
+    assert {"recommend_known_users", "stream_recommend_visitors", "train_model"} <= set(jobs())
+    out = str(tmp_path / "out")
+    assert main(["similar_items", f"{data_root}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() == batch.similar_items(spark, f"{data_root}/sf0.001").count()
