@@ -31,3 +31,14 @@ def test_seed_changes_membership(spark):
     a = split_ratings(df, seed=7856).where("is_train")
     b = split_ratings(df, seed=1).where("is_train")
     assert a.exceptAll(b).count() > 500
+
+
+def test_holdout_error_tracks_whole_feed_error(spark, data_root):
+    from cinerank.plans import batch
+
+    tables = f"{data_root}/sf0.1"
+    whole = batch.evaluate_stored_model(spark, tables).first()
+    held = batch.evaluate_holdout(spark, tables).first()
+    assert 0.18 <= held.scored / whole.scored <= 0.22
+    assert abs(held.mse - whole.mse) <= 0.1 * whole.mse
+    assert abs(held.rmse**2 - held.mse) < 1e-12
