@@ -10,8 +10,9 @@ Layout:
 * ``cinerank.functions`` - column expressions (strict parsers, dot products).
 * ``cinerank.sources``   - readers and writers (rating files, the ratings
   feed, JDBC, the factor-model store, JSON exports, result tables).
-* ``cinerank.operators`` - the data operators (split, shift, train, score,
-  rank, preferences, evaluation, affinity).
+* ``cinerank.operators`` - the data operators (split and shift, training,
+  top-N scoring, ranking, visitor preferences, recommendations, skew-aware
+  joins, evaluation).
 * ``cinerank.plans``     - end-to-end jobs that read tables from a folder and
   return a DataFrame, one per supported question.
 * ``cinerank.streaming`` - Structured Streaming versions of the jobs.
