@@ -47,6 +47,8 @@ from pyspark.sql import types as T
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 # Score-matrix cells computed at once inside a task (32 MiB of doubles).
 _CHUNK_CELLS = 4 << 20
+# Cells per block when every cell is an output row (all-pairs scoring).
+_OUTPUT_CELLS = 1 << 20
 # Rows asking for at most this many items are ranked together.
 _SMALL_N = 64
 
@@ -179,9 +181,13 @@ def _top_of_group(scores, limit, rows, matrix: ItemMatrix, with_ties: bool):
 
 
 def _all_for_rows(qvec: np.ndarray, matrix: ItemMatrix):
-    """Every (row, item, score) of the query rows against one item matrix."""
+    """Every (row, item, score) of the query rows against one item matrix.
+
+    Every cell becomes an output row, so blocks are kept to about a million
+    cells to bound the size of each Arrow batch handed back to Spark.
+    """
     p = len(matrix.ids)
-    chunk = max(1, _CHUNK_CELLS // max(p, 1))
+    chunk = max(1, _OUTPUT_CELLS // max(p, 1))
     for start in range(0, len(qvec), chunk):
         stop = min(start + chunk, len(qvec))
         scores = score_block(qvec[start:stop], matrix.vectors)
