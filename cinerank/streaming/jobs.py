@@ -60,10 +60,16 @@ RETRAIN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
         T.StructField("model_version", T.StringType()),
-        T.StructField("ratings_used", T.LongType()),
         T.StructField("new_ratings", T.LongType()),
     ]
 )
+PROGRESS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("arrived", T.LongType()),
+        T.StructField("pending", T.LongType()),
+    ]
+)
 
 
 # ---------------------------------------------------------------- plumbing
@@ -213,30 +219,35 @@ def retrain_stream(
 ) -> StreamingQuery:
     """Append arriving ratings and retrain once enough new ones have arrived.
 
-    After each batch the ratings not yet seen by a model are counted from the
-    retrain log; at ``min_new_ratings`` or more the model is refreshed on the
-    whole ratings table (keyed 80/20 split, fit, store as a new committed
-    version) and a log row is written.  A replayed batch that already
-    retrained is not trained again.
+    Each batch appends its usable ratings and writes one progress row: the
+    number of ratings not yet seen by a model, carried over from the previous
+    batch's row.  At ``min_new_ratings`` or more the model is refreshed on
+    the whole ratings table (keyed 80/20 split, fit, store as a new committed
+    version), a log row is written and the count starts again.  Nothing
+    scans the ratings table to decide, and a replayed batch rewrites the
+    same rows (a batch that already retrained is not trained again).
     """
     from cinerank.plans.batch import refresh_model
 
+    progress_table = f"{log_table.rstrip('/')}_progress"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         usable = project_feed(batch, keep=("rating_id", "created_at")).rows
         write_batch(usable.select(*INGESTED_SCHEMA.fieldNames()), ratings_table, batch_id)
-        log = read_batches(spark, log_table, RETRAIN_LOG_SCHEMA)
-        if log.where(F.col("batch_id") == batch_id).limit(1).count():
-            return
-        all_ratings = read_batches(spark, ratings_table, INGESTED_SCHEMA)
-        total = all_ratings.count()
-        used = log.agg(F.max("ratings_used")).first()[0] or 0
-        if total - used < min_new_ratings:
-            return
-        _, _, folder = refresh_model(spark, all_ratings, model_location, settings, evaluate=False)
-        entry = spark.createDataFrame(
-            [(batch_id, os.path.basename(folder), total, total - used)], RETRAIN_LOG_SCHEMA
-        )
-        write_batch(entry, log_table, batch_id)
+        arrived = spark.read.parquet(f"{ratings_table.rstrip('/')}/batch_id={batch_id}").count()
+        progress = read_batches(spark, progress_table, PROGRESS_SCHEMA)
+        before = progress.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).first()
+        pending = (before["pending"] if before else 0) + arrived
+        done = read_batches(spark, log_table, RETRAIN_LOG_SCHEMA).where(F.col("batch_id") == batch_id).first()
+        if done is None and pending >= min_new_ratings:
+            all_ratings = read_batches(spark, ratings_table, INGESTED_SCHEMA)
+            _, _, folder = refresh_model(spark, all_ratings, model_location, settings, evaluate=False)
+            entry = [(batch_id, os.path.basename(folder), pending)]
+            write_batch(spark.createDataFrame(entry, RETRAIN_LOG_SCHEMA), log_table, batch_id)
+            done = entry
+        if done is not None:
+            pending = 0
+        write_batch(spark.createDataFrame([(batch_id, arrived, pending)], PROGRESS_SCHEMA), progress_table, batch_id)
 
     return run_to_end(read_stream(spark, source, FEED_SCHEMA), handle, checkpoint)
 

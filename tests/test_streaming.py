@@ -95,6 +95,6 @@ def test_retrain_happens_once_enough_ratings_arrived(spark, data_root, tmp_path)
     log = jobs.read_batches(spark, args["log_table"], jobs.RETRAIN_LOG_SCHEMA).collect()
     assert len(log) == 1
     total = jobs.read_batches(spark, args["ratings_table"], jobs.INGESTED_SCHEMA).count()
-    assert log[0].ratings_used == total
+    assert log[0].new_ratings == total
     users, items, rank = model_store.load_model(spark, args["model_location"])
     assert rank == 10 and users.count() > 0 and items.count() > 0
