@@ -212,6 +212,7 @@ class TopNSpec:
     with_ties: bool = False
     all_pairs: bool = False
     entries: str | None = None
+    n_out: str | None = None
 
 
 def _output_schema(queries: DataFrame, spec: TopNSpec) -> T.StructType:
@@ -226,10 +227,14 @@ def _output_schema(queries: DataFrame, spec: TopNSpec) -> T.StructType:
         extra.append(T.StructField(spec.rank_col, T.IntegerType(), False))
     if spec.kept_col and not spec.all_pairs:
         extra.append(T.StructField(spec.kept_col, T.IntegerType(), False))
+    if spec.n_out and not spec.all_pairs:
+        extra.append(T.StructField(spec.n_out, T.LongType(), False))
     return T.StructType(fields + extra)
 
 
-def _batch_result(batch: pa.RecordBatch, spec: TopNSpec, schema: T.StructType, rows, ids, scores, ranks=None, kept=None):
+def _batch_result(
+    batch: pa.RecordBatch, spec: TopNSpec, schema: T.StructType, rows, ids, scores, ranks=None, kept=None, n=None
+):
     def keys_at(index: np.ndarray) -> list[pa.Array]:
         idx = pa.array(index, type=pa.int64())
         return [batch.column(batch.schema.get_field_index(k)).take(idx) for k in spec.keys]
@@ -249,6 +254,8 @@ def _batch_result(batch: pa.RecordBatch, spec: TopNSpec, schema: T.StructType, r
             arrays.append(pa.array(ranks, type=pa.int32()))
         if spec.kept_col and not spec.all_pairs:
             arrays.append(pa.array(kept, type=pa.int32()))
+        if spec.n_out and not spec.all_pairs:
+            arrays.append(pa.array(n, type=pa.int64()))
     return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
         [pa.field(f.name, a.type, f.nullable) for f, a in zip(schema.fields, arrays)]
     ))
@@ -311,7 +318,7 @@ def _score_batch(batch: pa.RecordBatch, mat: ItemMatrix, spec: TopNSpec, schema:
             yield _batch_result(batch, spec, schema, rows[r], ids, sc)
         return
     r, ids, sc, rk, kept = _top_for_rows(qvec, n, mat, self_ids, spec.with_ties)
-    yield _batch_result(batch, spec, schema, rows[r], ids, sc, rk, kept)
+    yield _batch_result(batch, spec, schema, rows[r], ids, sc, rk, kept, n[r])
 
 
 def _collect_items(items: DataFrame, item_col: str, vector: str, rank: int) -> ItemMatrix:
@@ -532,6 +539,7 @@ def _blocked_plan(queries, items, spec, schema, item_col, item_vector, n_items,
     cand_spec = TopNSpec(
         spec.keys, spec.vector, spec.n, spec.rank, spec.exclude, spec.item_col, spec.score_col,
         None if spec.all_pairs else "_rank", None, None, spec.with_ties, spec.all_pairs,
+        n_out=None if spec.all_pairs else "_n",
     )
     cand_schema = _output_schema(queries, cand_spec)
 
@@ -548,11 +556,7 @@ def _blocked_plan(queries, items, spec, schema, item_col, item_vector, n_items,
     cands = q.groupBy("_g", "_b").cogroup(it.groupBy("_g", "_b")).applyInPandas(run, cand_schema)
     if spec.all_pairs:
         return cands
-    if isinstance(spec.n, str):
-        cands = cands.join(queries.select(*spec.keys, F.col(spec.n).alias("_n")), list(spec.keys))
-        limit: Column = F.col("_n")
-    else:
-        limit = F.lit(spec.n)
+    limit: Column = F.col("_n")
     by_key = Window.partitionBy(*spec.keys)
     if spec.with_ties:
         ranker = F.rank().over(by_key.orderBy(F.col(spec.score_col).desc()))

@@ -194,3 +194,14 @@ def test_skew_split_join_matches_plain_join(spark):
     split = skew_split_join(big, small, "k", max_hot_keys=10, min_rows=100)
     plain = big.join(small, "k")
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+@pytest.mark.parametrize("plan", PLANS)
+def test_null_visitor_ids_are_answered(spark, items, plan):
+    # Made-up anonymous requests: one without a visitor id, one with the -1 placeholder.
+    df = spark.createDataFrame(
+        [(1, None, "1:5.0,2:2.0,3:4.0", None, None, 2), (2, -1, None, [13, 8], [1.0, 2.0], None)], VISITOR_SCHEMA
+    )
+    recs = recommend.recommend_visitors(df, items, 2, **PLANS[plan]).collect()
+    assert sorted((r.request_id, r.visitor_id, r.rank) for r in recs) == [
+        (1, None, 1), (1, None, 2)] + [(2, -1, k) for k in range(1, 7)]
