@@ -36,10 +36,14 @@ def top_n_with_ties_per_group(
     higher = F.sum("_count").over(
         Window.partitionBy(*group).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
     )
-    ranks = best.select(*group, score, (F.coalesce(higher, F.lit(0)) + 1).cast("int").alias(rank_col)).where(
-        F.col(rank_col) <= n
-    )
-    return df.join(ranks, [*group, score])
+    keys = [*group, score]
+    ranks = best.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        (F.coalesce(higher, F.lit(0)) + 1).cast("int").alias(rank_col),
+    ).where(F.col(rank_col) <= n)
+    # Null-safe equality: a NULL group (or score) is a group like any other.
+    on = [df[k].eqNullSafe(ranks[f"_k{i}"]) for i, k in enumerate(keys)]
+    return df.join(ranks, on).drop(*[f"_k{i}" for i in range(len(keys))])
 
 
 def worst_first_position(rank: Column, kept: Column) -> Column:

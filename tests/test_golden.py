@@ -205,3 +205,14 @@ def test_null_visitor_ids_are_answered(spark, items, plan):
     recs = recommend.recommend_visitors(df, items, 2, **PLANS[plan]).collect()
     assert sorted((r.request_id, r.visitor_id, r.rank) for r in recs) == [
         (1, None, 1), (1, None, 2)] + [(2, -1, k) for k in range(1, 7)]
+
+
+def test_ties_per_group_keep_null_groups(spark):
+    from cinerank.operators.ranking import top_n_with_ties_per_group
+
+    df = spark.createDataFrame(
+        [(None, 1, 5.0), (None, 2, 5.0), (None, 3, 4.0), (1, 4, 3.0), (1, 5, 3.0), (1, 6, 1.0)],
+        "g int, item int, s double",
+    )
+    got = sorted((r.g or 0, r.item, r.rank) for r in top_n_with_ties_per_group(df, ["g"], "s", 1).collect())
+    assert got == [(0, 1, 1), (0, 2, 1), (1, 4, 1), (1, 5, 1)]
