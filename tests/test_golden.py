@@ -216,3 +216,17 @@ def test_ties_per_group_keep_null_groups(spark):
     )
     got = sorted((r.g or 0, r.item, r.rank) for r in top_n_with_ties_per_group(df, ["g"], "s", 1).collect())
     assert got == [(0, 1, 1), (0, 2, 1), (1, 4, 1), (1, 5, 1)]
+
+
+def test_hot_groups_are_ranked_from_counts(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from cinerank.operators.ranking import top_n_with_ties_per_group
+
+    df = spark.range(0, 20_000).selectExpr(
+        "CASE WHEN id % 2 = 0 THEN 0 ELSE id % 97 END AS g", "id AS item", "CAST(id % 7 AS DOUBLE) AS s"
+    )
+    split = top_n_with_ties_per_group(df, ["g"], "s", 3, max_hot_keys=10, min_rows=1000)
+    plain = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.desc("s")))).where("rank <= 3")
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
