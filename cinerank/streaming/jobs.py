@@ -2,9 +2,10 @@
 
 Every job reads a folder where new Parquet files land, keeps its progress in
 a checkpoint folder and writes its results as tables.  Results are written
-per micro-batch into a folder named after the batch id with overwrite
-semantics, so a batch replayed after a failure replaces its own output and
-each input row is counted exactly once across stops and restarts.  No
+per micro-batch as a committed attempt of that batch id; readers keep the
+newest committed attempt of each batch, so a batch replayed after a failure
+supersedes its earlier output and each input row is counted exactly once
+across stops and restarts, without anything being deleted.  No
 watermark is used: late rows are never dropped.
 
 The ``stream_*`` functions at the end run a job over a folder of tables
@@ -13,7 +14,9 @@ until it has caught up (``availableNow``) and return the resulting table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -56,6 +59,7 @@ INGESTED_SCHEMA = T.StructType(
         T.StructField("created_at", T.TimestampType()),
     ]
 )
+INGESTED_SCHEMA_WITH_BATCH = T.StructType([T.StructField("batch_id", T.LongType()), *INGESTED_SCHEMA.fields])
 RETRAIN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -63,6 +67,13 @@ RETRAIN_LOG_SCHEMA = T.StructType(
         T.StructField("new_ratings", T.LongType()),
     ]
 )
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("scored", T.LongType()),
+        T.StructField("sse", T.DoubleType()),
+    ]
+)
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -90,16 +101,32 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType, max_file
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as the table's part for that batch (idempotent)."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch's rows to ``table`` as a new committed attempt.
+
+    Data goes to ``batch_id=<id>/attempt=<time>-<random>/`` and, once
+    complete, a commit record to ``_commits/`` under the same partition
+    names.  Nothing is overwritten or deleted: a replayed batch writes a new
+    attempt, and readers keep only the newest committed attempt per batch.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    attempt = f"batch_id={batch_id}/attempt={stamp}-{uuid.uuid4().hex[:8]}"
+    root = table.rstrip("/")
+    df.write.mode("errorifexists").parquet(f"{root}/{attempt}")
+    marker = df.sparkSession.createDataFrame([(batch_id,)], "committed_batch bigint")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{attempt}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All rows written by :func:`write_batch`, without the batch column."""
+    """All rows of the newest committed attempt of every batch in ``table``."""
+    root = table.rstrip("/")
     try:
-        return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
+        commits = spark.read.json(f"{root}/_commits")
+        data = spark.read.parquet(root)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    newest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    kept = data.join(newest, ["batch_id", "attempt"], "left_semi")
+    return kept.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def run_to_end(
@@ -165,11 +192,18 @@ def evaluate_stream(
     running = scored.agg(F.count(F.lit(1)).alias("scored"), F.sum(err * err).alias("sse"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals)
+        write_batch(batch, totals, batch_id)
 
     return run_to_end(running, handle, checkpoint, output_mode="complete")
 
 
+def latest_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """The running totals as of the newest batch: ``scored, sse``."""
+    rows = read_batches(spark, totals, TOTALS_SCHEMA)
+    newest = rows.agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, "batch_id").select("scored", "sse")
+
+
 def recommend_user_stream(
     spark: SparkSession, source: str, users: DataFrame, items: DataFrame, table: str, rejected: str, checkpoint: str
 ) -> StreamingQuery:
@@ -234,7 +268,9 @@ def retrain_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         usable = project_feed(batch, keep=("rating_id", "created_at")).rows
         write_batch(usable.select(*INGESTED_SCHEMA.fieldNames()), ratings_table, batch_id)
-        arrived = spark.read.parquet(f"{ratings_table.rstrip('/')}/batch_id={batch_id}").count()
+        arrived = read_batches(spark, ratings_table, INGESTED_SCHEMA_WITH_BATCH).where(
+            F.col("batch_id") == batch_id
+        ).count()
         progress = read_batches(spark, progress_table, PROGRESS_SCHEMA)
         before = progress.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).first()
         pending = (before["pending"] if before else 0) + arrived
@@ -292,7 +328,7 @@ def stream_evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     users, items = _models(spark, tables_dir)
     evaluate_stream(spark, table_path(tables_dir, "movie_ratings"), users, items, DEFAULT_RANK,
                     f"{run}/totals", f"{run}/checkpoint")
-    totals = spark.read.parquet(f"{run}/totals")
+    totals = latest_totals(spark, f"{run}/totals")
     mse = F.when(F.col("scored") > 0, F.col("sse") / F.col("scored"))
     return totals.select(F.col("scored").cast("bigint"), mse.alias("mse")).withColumn("rmse", F.sqrt("mse"))
 

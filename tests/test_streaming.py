@@ -42,9 +42,11 @@ def test_replayed_batch_replaces_its_output(spark, tmp_path):
     table = str(tmp_path / "t")
     df = spark.createDataFrame([(1,), (2,)], "x int")
     jobs.write_batch(df, table, 0)
-    jobs.write_batch(df, table, 0)
+    jobs.write_batch(df.where("x = 2"), table, 0)
     jobs.write_batch(df.limit(1), table, 1)
-    assert jobs.read_batches(spark, table, df.schema).count() == 3
+    # An attempt whose commit record is missing (a crash mid-write) is ignored.
+    df.write.parquet(f"{table}/batch_id=1/attempt=99999999T000000000000Z-deadbeef")
+    assert sorted(r.x for r in jobs.read_batches(spark, table, df.schema).collect()) == [1, 2]
 
 
 def test_running_error_totals_survive_restart(spark, odd, tmp_path):
@@ -57,7 +59,7 @@ def test_running_error_totals_survive_restart(spark, odd, tmp_path):
     jobs.evaluate_stream(spark, str(source), users, items, 10, totals, ck)
     _land(feed.where("rating_id % 3 <> 0"), source, "b")
     jobs.evaluate_stream(spark, str(source), users, items, 10, totals, ck)
-    got = spark.read.parquet(totals).first()
+    got = jobs.latest_totals(spark, totals).first()
     expected = evaluation.error_metrics(batch.predict_pairs(spark, odd)).first()
     assert got.scored == expected.scored
     assert abs(got.sse / got.scored - expected.mse) < 1e-9
@@ -73,10 +75,11 @@ def test_rating_files_each_processed_once(spark, odd, tmp_path):
     jobs.ingest_rating_file_stream(spark, str(source), out, rej, ck, max_files=1)
     _land(lines.where(~F.col("file_name").isin(half)), source, "b")
     jobs.ingest_rating_file_stream(spark, str(source), out, rej, ck, max_files=1)
-    got = spark.read.parquet(out).drop("batch_id")
     expected = batch.ingest_rating_files(spark, odd)
+    got = jobs.read_batches(spark, out, expected.schema)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    assert spark.read.parquet(rej).count() == batch.rejected_rating_files(spark, odd).count()
+    rejected = batch.rejected_rating_files(spark, odd)
+    assert jobs.read_batches(spark, rej, rejected.schema).count() == rejected.count()
 
 
 def test_retrain_happens_once_enough_ratings_arrived(spark, data_root, tmp_path):
