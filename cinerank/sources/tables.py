@@ -1,14 +1,17 @@
 """Result tables: the recommendations table, written safely.
 
 A path-based table is a folder of immutable write batches, each committed by
-a small ``_commit`` record written after its data::
+a small record written after its data::
 
-    <table>/b-<utc timestamp>-<random>/data/     Parquet rows
-    <table>/b-<utc timestamp>-<random>/_commit/  JSON: batch, mode
+    <table>/batch=<utc timestamp>-<random>/             Parquet rows
+    <table>/_commits/batch=<utc timestamp>-<random>/    JSON: mode
 
 The table's contents are the newest ``overwrite`` batch plus every later
 ``append`` batch.  A write that fails before its commit record exists is
 invisible, so a failed overwrite leaves the previous contents in place.
+Reading is a DataFrame plan: one aggregate finds the newest overwrite and
+the commit records select the live batches with a semi join.  Only that
+one value reaches the driver, and nothing is deleted.
 
 A relational database is also supported through JDBC; there Spark's own
 overwrite and append semantics apply.
@@ -21,40 +24,39 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch", T.StringType()), T.StructField("mode", T.StringType())]
-)
-
 
 def write_table(spark: SparkSession, rows: DataFrame, table: str, mode: str = "overwrite") -> str:
     """Write ``rows`` as a new batch of the table at ``table``; returns the batch folder."""
     if mode not in ("overwrite", "append"):
         raise ValueError(f"mode must be overwrite or append, not {mode!r}")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    batch = f"b-{stamp}-{uuid.uuid4().hex[:8]}"
-    folder = f"{table.rstrip('/')}/{batch}"
-    rows.write.mode("errorifexists").parquet(f"{folder}/data")
-    spark.createDataFrame([(batch, mode)], _COMMIT_SCHEMA).coalesce(1).write.json(f"{folder}/_commit")
-    return folder
+    batch = f"batch={stamp}-{uuid.uuid4().hex[:8]}"
+    root = table.rstrip("/")
+    rows.write.mode("errorifexists").parquet(f"{root}/{batch}")
+    marker = spark.createDataFrame([(mode,)], "mode string")
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{batch}")
+    return f"{root}/{batch}"
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Current contents of a table written by :func:`write_table`."""
+    root = table.rstrip("/")
     try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{table.rstrip('/')}/b-*/_commit").collect()
+        commits = spark.read.json(f"{root}/_commits")
+        data = spark.read.parquet(root)
     except AnalysisException:
-        commits = []
-    batches = sorted((c["batch"], c["mode"]) for c in commits)
-    start = max((i for i, (_, mode) in enumerate(batches) if mode == "overwrite"), default=0)
-    paths = [f"{table.rstrip('/')}/{b}/data" for b, _ in batches[start:]]
-    if not paths:
         if schema is None:
             raise FileNotFoundError(f"no committed data in table {table}")
         return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
+    start = commits.where(F.col("mode") == "overwrite").agg(F.max("batch")).first()[0]
+    live = commits if start is None else commits.where(F.col("batch") >= start)
+    rows = data.join(live.select("batch"), "batch", "left_semi").drop("batch")
+    if schema is not None:
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return rows
 
 
 def write_jdbc(rows: DataFrame, url: str, table: str, mode: str = "overwrite", properties: dict | None = None) -> None:
