@@ -477,8 +477,7 @@ def reject_visitor_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, items = _stored_model(spark, tables_dir)
-    prefs = preferences.request_preferences(_visitor_requests(spark, tables_dir))
-    return preferences.align_preferences(prefs, items, item_col="id")
+    return preferences.resolved_preferences(_visitor_requests(spark, tables_dir), items, item_col="id")
 
 
 def align_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:

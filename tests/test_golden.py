@@ -230,3 +230,14 @@ def test_hot_groups_are_ranked_from_counts(spark):
     split = top_n_with_ties_per_group(df, ["g"], "s", 3, max_hot_keys=10, min_rows=1000)
     plain = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.desc("s")))).where("rank <= 3")
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_resolved_preferences_keep_last_rating_per_movie(spark, items):
+    df = spark.createDataFrame(
+        [(1, None, "5:1.0,3:2.0,5:4.0,77:1.0,3:0.5,5:2.5", None, None, 0),
+         (2, None, None, [21, 21, 1], [1.0, 3.0, 2.0], 6),
+         (3, None, "x", None, None, 6)],
+        VISITOR_SCHEMA,
+    )
+    got = sorted((r.request_id, r.item_id, r.rating) for r in preferences.resolved_preferences(df, items, "id").collect())
+    assert got == [(1, 3, 0.5), (1, 5, 2.5), (2, 1, 2.0), (2, 21, 3.0)]
