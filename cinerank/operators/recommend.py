@@ -11,9 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.preferences import align_preferences, preferences_of, visitor_requests_to_answer
+from cinerank.operators.preferences import (
+    align_preferences,
+    preferences_of,
+    request_entries,
+    resolved_preferences,
+    visitor_requests_to_answer,
+)
 from cinerank.operators.joins import skew_split_join
-from cinerank.operators.scoring import all_pair_scores, top_n_by_dot, top_n_for_entries
+from cinerank.operators.scoring import all_pair_scores, profiles_from_entries, top_n_by_dot, top_n_for_entries
 from cinerank.settings import DEFAULT_N
 from cinerank.sources.ratings import INT32_MAX, INT32_MIN
 
@@ -119,6 +125,21 @@ def visitor_profiles(aligned: DataFrame, rank: int) -> DataFrame:
     )
 
 
+def readable_profiles(requests: DataFrame, item_vectors: DataFrame, rank: int, **scoring) -> DataFrame:
+    """Taste profiles of every readable request (``request_id, profile``).
+
+    With a broadcastable catalogue each task builds its requests' profiles
+    from the broadcast item vectors (no shuffle); otherwise preferences are
+    resolved and summed with grouped aggregates.
+    """
+    readable = request_entries(requests).where(F.col("reason").isNull() | (F.col("reason") == "bad_n"))
+    narrow = profiles_from_entries(readable, item_vectors, keys=("request_id",), item_col="id", **scoring)
+    if narrow is not None:
+        return narrow
+    items = item_vectors.select(F.col("id").alias("item_id"), "features")
+    return visitor_profiles(resolved_preferences(requests, items), rank)
+
+
 def visitor_item_scores(profiles: DataFrame, item_vectors: DataFrame, **scoring) -> DataFrame:
     """Every item's score for every profiled request: ``profile . v_j``."""
     return all_pair_scores(

@@ -463,6 +463,50 @@ def top_n_for_entries(
     return _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared)
 
 
+def profiles_from_entries(
+    queries: DataFrame,
+    items: DataFrame,
+    *,
+    keys: tuple[str, ...] | list[str],
+    entries: str = "entries",
+    item_col: str = "item_id",
+    item_vector: str = "features",
+    out: str = "profile",
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    prepared: PreparedItems | None = None,
+) -> DataFrame | None:
+    """Each row's taste profile ``sum_i rating_i * v_i`` built inside the task.
+
+    Uses the broadcast item matrix, like :func:`top_n_for_entries`, so the
+    rows are never shuffled.  Rows without a known item give nothing.
+    Returns None when the catalogue is too large to broadcast.
+    """
+    keys = tuple(keys)
+    n_items, k = (prepared.n_items, prepared.rank) if prepared else _catalogue_stats(items, item_vector)
+    if not prepared and n_items * k * 8 > max_broadcast_bytes:
+        return None
+    matrix = prepared.matrix if prepared else queries.sparkSession.sparkContext.broadcast(
+        _collect_items(items, item_col, item_vector, k)
+    )
+    schema = T.StructType(
+        [queries.schema[c] for c in keys] + [T.StructField(out, T.ArrayType(T.DoubleType(), False), False)]
+    )
+
+    def run(batches):
+        mat = matrix.value
+        for batch in batches:
+            rows, profiles = _profiles_of(batch.column(batch.schema.get_field_index(entries)), mat)
+            take = pa.array(rows, type=pa.int64())
+            arrays = [batch.column(batch.schema.get_field_index(c)).take(take) for c in keys]
+            offsets = pa.array(np.arange(0, (len(rows) + 1) * k, k, dtype=np.int32))
+            arrays.append(pa.ListArray.from_arrays(offsets, pa.array(profiles.reshape(-1), type=pa.float64())))
+            yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
+                [pa.field(f.name, a.type, f.nullable) for f, a in zip(schema.fields, arrays)]
+            ))
+
+    return queries.select(*dict.fromkeys([*keys, entries])).mapInArrow(run, schema)
+
+
 def all_pair_scores(
     queries: DataFrame,
     items: DataFrame,

@@ -487,7 +487,8 @@ def align_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each readable request's rating-weighted sum of item vectors."""
-    return recommend.visitor_profiles(_aligned(spark, tables_dir), DEFAULT_RANK)
+    _, items = _stored_model(spark, tables_dir)
+    return recommend.readable_profiles(_visitor_requests(spark, tables_dir), items, DEFAULT_RANK)
 
 
 def visitor_item_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

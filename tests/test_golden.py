@@ -241,3 +241,16 @@ def test_resolved_preferences_keep_last_rating_per_movie(spark, items):
     )
     got = sorted((r.request_id, r.item_id, r.rating) for r in preferences.resolved_preferences(df, items, "id").collect())
     assert got == [(1, 3, 0.5), (1, 5, 2.5), (2, 1, 2.0), (2, 21, 3.0)]
+
+
+@pytest.mark.parametrize("plan", PLANS)
+def test_readable_profiles_both_plans(spark, items, plan):
+    df = spark.createDataFrame(
+        [(1, None, "1:5.0,2:2.0,3:4.0,1:5.0", None, None, 0),
+         (2, None, None, [99], [1.0], 6),
+         (3, None, "bad", None, None, 6)],
+        VISITOR_SCHEMA,
+    )
+    kwargs = {"max_broadcast_bytes": 0} if plan == "blocked" else {}
+    got = {r.request_id: r.profile for r in recommend.readable_profiles(df, items, 2, **kwargs).collect()}
+    assert got == {1: [9.0, 6.0]}
