@@ -570,13 +570,16 @@ def _spread(queries: DataFrame) -> DataFrame:
 def _blocked_plan(queries, items, spec, schema, item_col, item_vector, n_items, items_per_block, queries_per_group):
     """Score (query group, item block) pairs in cogroup tasks, then merge."""
     n_blocks = max(1, math.ceil(n_items / items_per_block))
-    n_groups = max(1, math.ceil(queries.count() / queries_per_group))
-    q = queries.withColumn("_g", F.pmod(F.xxhash64(*spec.keys), F.lit(n_groups))).withColumn(
+    # Enough query groups for both a bounded group size and one task per core.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_groups = max(1, math.ceil(queries.count() / queries_per_group), math.ceil(cores / n_blocks))
+    # Both sides' group keys must have the same type, or their groups never meet.
+    q = queries.withColumn("_g", F.pmod(F.xxhash64(*spec.keys), F.lit(n_groups)).cast("int")).withColumn(
         "_b", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     )
     it = (
         items.select(F.col(item_col).cast("bigint").alias("_i"), F.col(item_vector).alias("_v"))
-        .withColumn("_b", F.pmod(F.xxhash64("_i"), F.lit(n_blocks)))
+        .withColumn("_b", F.pmod(F.xxhash64("_i"), F.lit(n_blocks)).cast("int"))
         .withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
     )
     q_cols = [c for c in queries.columns]

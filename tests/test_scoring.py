@@ -69,3 +69,16 @@ def test_ordinal_positions_follow_id_order(spark):
     df = spark.createDataFrame([(i,) for i in ids], "k bigint")
     got = {r.k: r.pos for r in ordinal_positions(df, "k", ranges=3).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(ids))}
+
+
+def test_blocked_plan_without_partition_coalescing(spark, users, items):
+    # With coalescing off, every group lands in its own shuffle partition, so
+    # the two sides of the blocked plan must agree on their group keys exactly.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        a = top_n_by_dot(users, items, keys=["user_id"], n=5)
+        b = top_n_by_dot(users, items, keys=["user_id"], n=5, **BLOCKED)
+        assert rows(a) == rows(b)
+        assert b.select("user_id").distinct().count() == users.count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
