@@ -147,15 +147,20 @@ def run_to_end(
 # ---------------------------------------------------------------- jobs
 
 
-def ingest_ratings(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str) -> StreamingQuery:
-    """Append usable feed rows to ``table`` and unusable ones to ``quarantine``."""
+def ingest_ratings(
+    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, max_files: int | None = None
+) -> StreamingQuery:
+    """Append usable feed rows to ``table`` and unusable ones to ``quarantine``.
+
+    ``max_files`` caps the files taken per micro-batch (rate limiting).
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         usable = project_feed(batch, keep=("rating_id", "created_at"))
         write_batch(usable.rows.select(*INGESTED_SCHEMA.fieldNames()), table, batch_id)
         write_batch(usable.rejects, quarantine, batch_id)
 
-    return run_to_end(read_stream(spark, source, FEED_SCHEMA), handle, checkpoint)
+    return run_to_end(read_stream(spark, source, FEED_SCHEMA, max_files), handle, checkpoint)
 
 
 def ingest_rating_file_stream(

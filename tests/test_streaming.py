@@ -27,7 +27,7 @@ def test_ingest_resumes_after_restart(spark, odd, tmp_path):
     jobs.ingest_ratings(spark, str(source), out, bad, ck)
     first = jobs.read_batches(spark, out, jobs.INGESTED_SCHEMA).count()
     _land(feed.where("rating_id % 2 = 1"), source, "late")
-    jobs.ingest_ratings(spark, str(source), out, bad, ck)
+    jobs.ingest_ratings(spark, str(source), out, bad, ck, max_files=1)
     jobs.ingest_ratings(spark, str(source), out, bad, ck)
     cols = ["rating_id", "user_id", "item_id", "rating"]
     got = jobs.read_batches(spark, out, jobs.INGESTED_SCHEMA).select(cols)
