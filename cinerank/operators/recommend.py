@@ -11,13 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.preferences import (
-    align_preferences,
-    preferences_of,
-    request_entries,
-    resolved_preferences,
-    visitor_requests_to_answer,
-)
+from cinerank.operators.preferences import request_entries, resolve_entries, visitor_requests_to_answer
 from cinerank.operators.joins import skew_split_join
 from cinerank.operators.scoring import all_pair_scores, profiles_from_entries, top_n_by_dot, top_n_for_entries
 from cinerank.settings import DEFAULT_N
@@ -136,8 +130,7 @@ def readable_profiles(requests: DataFrame, item_vectors: DataFrame, rank: int, *
     narrow = profiles_from_entries(readable, item_vectors, keys=("request_id",), item_col="id", **scoring)
     if narrow is not None:
         return narrow
-    items = item_vectors.select(F.col("id").alias("item_id"), "features")
-    return visitor_profiles(resolved_preferences(requests, items), rank)
+    return visitor_profiles(resolve_entries(readable, item_vectors, item_col="id"), rank)
 
 
 def visitor_item_scores(profiles: DataFrame, item_vectors: DataFrame, **scoring) -> DataFrame:
@@ -174,9 +167,7 @@ def recommend_visitors(
     if narrow is not None:
         return narrow
     scoring.pop("prepared", None)
-    items = item_vectors.select(F.col("id").alias("item_id"), "features")
-    prefs = preferences_of(answer)
-    profiles = visitor_profiles(align_preferences(prefs, items), rank)
+    profiles = visitor_profiles(resolve_entries(answer, item_vectors, item_col="id"), rank)
     queries = answer.drop("entries").join(profiles, "request_id")
     return top_n_by_dot(
         queries, item_vectors, keys=("request_id", "visitor_id"), vector="profile", n="n", item_col="id",

@@ -474,6 +474,7 @@ def profiles_from_entries(
     out: str = "profile",
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
     prepared: PreparedItems | None = None,
+    **_blocked_sizes,
 ) -> DataFrame | None:
     """Each row's taste profile ``sum_i rating_i * v_i`` built inside the task.
 
