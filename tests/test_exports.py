@@ -60,3 +60,34 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     out = str(tmp_path / "out")
     assert main(["similar_items", f"{data_root}/sf0.001", out]) == 0
     assert spark.read.parquet(out).count() == batch.similar_items(spark, f"{data_root}/sf0.001").count()
+
+
+def test_visitor_scores_agree_with_dense_item_item_form(spark, data_root):
+    import numpy as np
+
+    from cinerank.operators import preferences
+
+    tables = f"{data_root}/sf0.001"
+    items = spark.read.parquet(f"{tables}/item_vectors.parquet").orderBy("movie_id").collect()
+    ids = [r.movie_id for r in items]
+    V = np.array([r.features for r in items], dtype=np.float64)
+    affinity = V @ V.T
+    requests = spark.read.parquet(f"{tables}/visitor_requests.parquet")
+    resolved = preferences.request_entries(requests).where("reason IS NULL OR reason = 'bad_n'")
+    scores = {(r.request_id, r.item_id): r.score for r in batch.visitor_item_scores(spark, tables).collect()}
+    checked = 0
+    for row in resolved.collect():
+        last = {}
+        for e in sorted(row.entries, key=lambda e: e.pos):
+            last[e.item_id] = e.rating
+        u = np.zeros(len(ids))
+        for item, rating in last.items():
+            if item in ids:
+                u[ids.index(item)] = rating
+        if not u.any():
+            continue
+        dense = u @ affinity
+        for j, item in enumerate(ids):
+            assert abs(scores[(row.request_id, item)] - dense[j]) <= 1e-9 * (1 + abs(dense[j]))
+        checked += 1
+    assert checked > 0
