@@ -51,6 +51,8 @@ _CHUNK_CELLS = 4 << 20
 _OUTPUT_CELLS = 1 << 20
 # Rows asking for at most this many items are ranked together.
 _SMALL_N = 64
+# Column groups whose maxima bound the k-th best score of a row (small k).
+_BOUND_GROUPS = 256
 
 
 @dataclass(frozen=True)
@@ -94,6 +96,8 @@ def select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     if k == p:
         cols = np.argsort(-scores, axis=1, kind="stable")
         return cols, np.take_along_axis(scores, cols, axis=1)
+    if k <= _SMALL_N and p >= 4 * _BOUND_GROUPS:
+        return _select_by_bound(scores, k)
     threshold = np.partition(scores, p - k, axis=1)[:, p - k][:, None]
     keep = scores >= threshold
     crowded = np.nonzero(keep.sum(axis=1) > k)[0]
@@ -109,6 +113,28 @@ def select_top(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.take_along_axis(cols, order, axis=1), np.take_along_axis(top, order, axis=1)
 
 
+def _select_by_bound(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`select_top` for small k, via a lower bound on the k-th best score.
+
+    The k-th largest of the maxima of ``_BOUND_GROUPS`` column groups is at
+    most the row's k-th best score (those k maxima are k distinct cells), so
+    every cell of the true top k, ties included, scores at least that much.
+    Only those few candidates are then ordered exactly.  Three cheap passes
+    over the block instead of a full selection per row.
+    """
+    m, p = scores.shape
+    starts = np.linspace(0, p, _BOUND_GROUPS, endpoint=False).astype(np.int64)
+    group_max = np.maximum.reduceat(scores, starts, axis=1)
+    bound = np.partition(group_max, _BOUND_GROUPS - k, axis=1)[:, _BOUND_GROUPS - k]
+    r, c = np.nonzero(scores >= bound[:, None])
+    v = scores[r, c]
+    order = np.lexsort((c, -v, r))
+    r, c, v = r[order], c[order], v[order]
+    within = np.arange(len(r)) - np.searchsorted(r, np.arange(m))[r]
+    keep = within < k
+    return c[keep].reshape(m, k), v[keep].reshape(m, k)
+
+
 def _rank_with_ties(rows: np.ndarray, cols: np.ndarray, scores: np.ndarray):
     """Sort kept cells by row, score descending, column; rank = 1 + strictly higher."""
     order = np.lexsort((cols, -scores, rows))

@@ -33,6 +33,16 @@ def test_select_top_matches_sorting(m, p, k, seed):
         assert list(zip(cols[i].tolist(), top[i].tolist())) == brute_top(scores[i], min(k, p))
 
 
+@settings(max_examples=40, deadline=None)
+@given(st.integers(1, 4), st.integers(1024, 3000), st.integers(0, 70), st.integers(0, 2**31 - 1), st.integers(1, 6))
+def test_select_top_on_wide_blocks_matches_sorting(m, p, k, seed, spread):
+    rng = np.random.default_rng(seed)
+    scores = rng.integers(-spread, spread + 1, size=(m, p)).astype(float)  # heavy ties
+    cols, top = select_top(scores, k)
+    for i in range(m):
+        assert list(zip(cols[i].tolist(), top[i].tolist())) == brute_top(scores[i], min(k, p))
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.integers(1, 5), st.integers(2, 30), st.integers(0, 2**31 - 1), st.booleans())
 def test_ties_keep_everything_at_the_cut(m, p, seed, exclude):
