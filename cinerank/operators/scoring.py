@@ -430,6 +430,9 @@ def top_n_by_dot(
     identify a query row.
     """
     keys = tuple(keys)
+    clash = set(keys) & {out_item, score_col, rank_col, kept_col, nested}
+    if clash:
+        raise ValueError(f"key columns {sorted(clash)} collide with output column names; rename them")
     n_items, k = (prepared.n_items, prepared.rank) if prepared else _catalogue_stats(items, item_vector)
     spec = TopNSpec(
         keys, vector, n, rank or k, exclude, out_item, score_col, rank_col, kept_col, nested, with_ties

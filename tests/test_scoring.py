@@ -82,3 +82,8 @@ def test_blocked_plan_without_partition_coalescing(spark, users, items):
         assert b.select("user_id").distinct().count() == users.count()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_key_names_must_not_collide_with_outputs(users, items):
+    with pytest.raises(ValueError):
+        top_n_by_dot(items, items, keys=["item_id"], n=3)
