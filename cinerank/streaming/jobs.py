@@ -181,14 +181,15 @@ def ingest_rating_file_stream(
 
 
 def evaluate_stream(
-    spark: SparkSession, source: str, users: DataFrame, items: DataFrame, rank: int, totals: str, checkpoint: str
+    spark: SparkSession, source: str, users: DataFrame, items: DataFrame, rank: int, totals: str, checkpoint: str,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Running count and squared-error sum of the model over arriving ratings.
 
     A global streaming aggregate whose state lives in the checkpoint, so a
     restart resumes the totals instead of recounting.
     """
-    feed = read_stream(spark, source, FEED_SCHEMA).where(
+    feed = read_stream(spark, source, FEED_SCHEMA, max_files).where(
         F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
     )
     rows = feed.select("user_id", F.col("movie_id").alias("item_id"), "rating")
@@ -210,7 +211,8 @@ def latest_totals(spark: SparkSession, totals: str) -> DataFrame:
 
 
 def recommend_user_stream(
-    spark: SparkSession, source: str, users: DataFrame, items: DataFrame, table: str, rejected: str, checkpoint: str
+    spark: SparkSession, source: str, users: DataFrame, items: DataFrame, table: str, rejected: str, checkpoint: str,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Answer arriving known-user requests, each exactly once.
 
@@ -223,11 +225,12 @@ def recommend_user_stream(
         write_batch(recommend.recommend_for_requests(answer, users, items, prepared=prepared), table, batch_id)
         write_batch(rejects, rejected, batch_id)
 
-    return run_to_end(read_stream(spark, source, USER_REQUESTS_SCHEMA), handle, checkpoint)
+    return run_to_end(read_stream(spark, source, USER_REQUESTS_SCHEMA, max_files), handle, checkpoint)
 
 
 def recommend_visitor_stream(
-    spark: SparkSession, source: str, items: DataFrame, rank: int, table: str, rejected: str, checkpoint: str
+    spark: SparkSession, source: str, items: DataFrame, rank: int, table: str, rejected: str, checkpoint: str,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Answer arriving anonymous requests, each exactly once; list rejects.
 
@@ -243,7 +246,7 @@ def recommend_visitor_stream(
         write_batch(recs, table, batch_id)
         write_batch(reject_visitor_requests(batch), rejected, batch_id)
 
-    return run_to_end(read_stream(spark, source, VISITOR_REQUESTS_SCHEMA), handle, checkpoint)
+    return run_to_end(read_stream(spark, source, VISITOR_REQUESTS_SCHEMA, max_files), handle, checkpoint)
 
 
 def retrain_stream(
@@ -255,6 +258,7 @@ def retrain_stream(
     checkpoint: str,
     min_new_ratings: int = 10_000,
     settings: TrainSettings = TrainSettings(),
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Append arriving ratings and retrain once enough new ones have arrived.
 
@@ -290,7 +294,7 @@ def retrain_stream(
             pending = 0
         write_batch(spark.createDataFrame([(batch_id, arrived, pending)], PROGRESS_SCHEMA), progress_table, batch_id)
 
-    return run_to_end(read_stream(spark, source, FEED_SCHEMA), handle, checkpoint)
+    return run_to_end(read_stream(spark, source, FEED_SCHEMA, max_files), handle, checkpoint)
 
 
 # ---------------------------------------------------------------- runs over a folder of tables

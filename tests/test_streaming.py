@@ -58,7 +58,7 @@ def test_running_error_totals_survive_restart(spark, odd, tmp_path):
     totals, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
     jobs.evaluate_stream(spark, str(source), users, items, 10, totals, ck)
     _land(feed.where("rating_id % 3 <> 0"), source, "b")
-    jobs.evaluate_stream(spark, str(source), users, items, 10, totals, ck)
+    jobs.evaluate_stream(spark, str(source), users, items, 10, totals, ck, max_files=1)
     got = jobs.latest_totals(spark, totals).first()
     expected = evaluation.error_metrics(batch.predict_pairs(spark, odd)).first()
     assert got.scored == expected.scored
