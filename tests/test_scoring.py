@@ -87,3 +87,19 @@ def test_blocked_plan_without_partition_coalescing(spark, users, items):
 def test_key_names_must_not_collide_with_outputs(users, items):
     with pytest.raises(ValueError):
         top_n_by_dot(items, items, keys=["item_id"], n=3)
+
+
+def test_hot_group_ranking_on_feed_rows(spark, sf001):
+    from pyspark.sql import Window
+
+    from cinerank.operators.joins import hot_keys
+    from cinerank.operators.ranking import top_n_with_ties_per_group
+    from cinerank.plans import batch
+
+    rows = batch._rated_rows(spark, sf001).select("user_id", F.col("movie_id").alias("item_id"), "rating")
+    assert len(hot_keys(rows, "user_id", max_hot_keys=1000, min_rows=150)) > 0
+    split = top_n_with_ties_per_group(rows, ["user_id"], "rating", 6, max_hot_keys=1000, min_rows=150)
+    plain = rows.withColumn("rank", F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("rating")))).where(
+        "rank <= 6"
+    )
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
