@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.stored import stored
-from cinerank.llm.tokens import WordEncoder
+from cinerank.llm.tokens import word_encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -86,7 +86,7 @@ def _cut(tokenizer: str, size: int, end_id: int):
     names = [f.split()[0] for f in PIECE.split(", ")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, ranks = WordEncoder(tokenizer), TaskContext.get().partitionId(), Counter()
+        encoder, task, ranks = word_encoder(tokenizer), TaskContext.get().partitionId(), Counter()
         end = np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for i in range(0, len(whole), 1000):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,19 +36,23 @@ class WordEncoder(dict):
     without double spaces are those of its words, each with the space before it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, tokenizer: Tokenizer, before: str, opening: WordEncoder | None = None):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.marks = {mark: self._encode(mark) for mark in ".,"}
+        self.tokenizer, self.before = tokenizer, before
+        self.opening = self if opening is None else opening
+        self.marks = {mark: self._encode(mark) for mark in ".,\n"}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in self.marks and word[:-1].isalpha():  # a letter and a mark are never joined
+        line, end, rest = word.partition("\n")
+        if rest[:1].isalnum() and (line[-1:] == "." or line[-1:].isalnum()):  # a lone line break is never joined
+            return self[line] + self.marks[end] + self.opening[rest]
+        if word[-1:] in self.marks and word[:-1].isalpha():  # nor a letter and a mark
             ids = self[word[:-1]] + self.marks[word[-1]]
         else:
-            ids = self._encode(" " + word)
+            ids = self._encode(self.before + word)
         if len(self) < REMEMBERED:
             self[word] = ids
         return ids
@@ -57,7 +62,14 @@ class WordEncoder(dict):
         if not text or "  " in text or "<|" in text:
             return self._encode(text or "")
         first, *rest = text.split(" ")
-        return self._encode(first) + b"".join(map(self.__getitem__, rest))
+        return self.opening[first] + b"".join(map(self.__getitem__, rest))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer's file; a Python worker keeps it, with its words, from task to task."""
+    tokenizer = Tokenizer.from_file(path)
+    return WordEncoder(tokenizer, " ", WordEncoder(tokenizer, ""))
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> str:
@@ -71,7 +83,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> str:
     names = ["part", "doc_id", "start", "n_tokens", "tokens"]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, start = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for i in range(0, len(whole), 1000):
