@@ -25,7 +25,7 @@ def _lines(text):
 
 def _windows(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``pos`` (first line) and ``key`` of every window."""
-    hashes = F.transform(_lines(F.col("text").cast("string")), lambda line: F.xxhash64(F.trim(F.translate(line, "\n", " "))))
+    hashes = F.transform(_lines(F.col("text").cast("string")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \n"))))
     keys = F.transform(
         F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW_LINES - 1), F.lit(0))),
         lambda h, i: F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW_LINES))),
