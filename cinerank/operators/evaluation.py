@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.vectors import dot
+from cinerank.operators.joins import skew_split_join
 
 
 def predict_pairs(
@@ -15,6 +16,7 @@ def predict_pairs(
     rank: int,
     user_key: str = "user_id",
     item_key: str = "item_id",
+    split_hot_users: bool = False,
 ) -> DataFrame:
     """Add ``prediction = x_u . v_i`` (double) to every rating row with both vectors.
 
@@ -22,15 +24,16 @@ def predict_pairs(
     scored as zero; repeated rows stay repeated.  ``user_vectors`` and
     ``item_vectors`` have ``id, features``.  The item side is the model's
     catalogue and is broadcast when small; the user side joins by key, with
-    adaptive execution splitting a hot user's partition.
+    adaptive execution splitting a hot user's partition.  Adaptive execution
+    does not do so when the result is grouped by user; ``split_hot_users`` then does.
     """
-    users = user_vectors.select(F.col("id").alias("_u"), F.col("features").alias("_uf"))
+    users = user_vectors.select(F.col("id").alias(user_key), F.col("features").alias("_uf"))
     items = item_vectors.select(F.col("id").alias("_i"), F.col("features").alias("_if"))
+    known = skew_split_join(ratings, users, user_key) if split_hot_users else ratings.join(users, user_key)
     return (
-        ratings.join(users, F.col(user_key) == F.col("_u"))
-        .join(items, F.col(item_key) == F.col("_i"))
+        known.join(items, F.col(item_key) == F.col("_i"))
         .withColumn("prediction", dot(F.col("_uf"), F.col("_if"), rank))
-        .drop("_u", "_uf", "_i", "_if")
+        .select(*ratings.columns, "prediction")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # At most this many keys are treated as hot, which bounds what is broadcast.
@@ -16,10 +16,11 @@ def hot_keys(big: DataFrame, key: str, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     construction no more than ``max_hot_keys`` keys can qualify, so the list
     that comes back to the driver is bounded whatever the data.
     """
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    limit = max(min_rows, -(-total // max_hot_keys))
-    return [r[key] for r in counts.where(F.col("count") >= limit).select(key).collect()]
+    seen = Observation()
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).count().observe(seen, F.sum("count").alias("total"))
+    largest = counts.orderBy(F.col("count").desc()).limit(max_hot_keys).collect()
+    limit = max(min_rows, -(-(seen.get["total"] or 0) // max_hot_keys)) if largest else 0
+    return [r[key] for r in largest if r["count"] >= limit]
 
 
 def skew_split_join(

@@ -48,15 +48,10 @@ def recommend_for_requests(
     users = user_vectors.select(F.col("id").alias("user_id"), "features")
     queries = requests.join(users, "user_id")
     return top_n_by_dot(
-        queries, item_vectors, keys=("request_id", "user_id"), n="n", item_col="id", **scoring
+        queries, item_vectors, keys=("request_id", "user_id"), n="n", item_col="id", scanned=False, **scoring
     )
 
 
-def predict(requests: DataFrame, user_vectors: DataFrame, item_vectors: DataFrame, **scoring) -> DataFrame:
-    """A user's n highest predicted ratings: the same question as known-user recommendations."""
-    return recommend_for_requests(requests, user_vectors, item_vectors, **scoring)
-
-
 def recommend_all_users(
     user_vectors: DataFrame, item_vectors: DataFrame, n: int = DEFAULT_N, nested: str | None = "recommendations",
     **scoring,

@@ -35,12 +35,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Item matrices up to this size are broadcast (64 MiB of doubles is about
 # 800,000 items at rank 10); larger catalogues use the blocked plan.
@@ -411,6 +411,7 @@ def top_n_by_dot(
     items_per_block: int = 50_000,
     queries_per_group: int = 20_000,
     prepared: PreparedItems | None = None,
+    scanned: bool = True,
 ) -> DataFrame:
     """The ``n`` best items per query row by dot product.
 
@@ -426,7 +427,8 @@ def top_n_by_dot(
     item.  With ``nested``, one row per query with an
     ``ARRAY<STRUCT<out_item, score>>`` best first.  Ties go to the lower id;
     with ``with_ties`` every item scoring at least the n-th best is kept and
-    rank counts strictly higher scores.  Blocked plans require ``keys`` to
+    rank counts strictly higher scores.  Say ``scanned=False`` when ``queries``
+    come out of a join.  Blocked plans require ``keys`` to
     identify a query row.
     """
     keys = tuple(keys)
@@ -445,7 +447,7 @@ def top_n_by_dot(
     extra = ([n] if isinstance(n, str) else []) + ([exclude] if exclude else [])
     queries = queries.select(*dict.fromkeys([*keys, vector, *extra]))
     if prepared or n_items * spec.rank * 8 <= max_broadcast_bytes:
-        return _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared)
+        return _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared, scanned)
     return _blocked_plan(
         queries, items, spec, schema, item_col, item_vector, n_items, items_per_block, queries_per_group
     )
@@ -568,7 +570,7 @@ def all_pair_scores(
     )
 
 
-def _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared=None):
+def _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared=None, scanned=True):
     """Score the query side in place against a broadcast item matrix."""
     spark: SparkSession = queries.sparkSession
     matrix = prepared.matrix if prepared else spark.sparkContext.broadcast(
@@ -581,17 +583,21 @@ def _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepare
             if batch.num_rows:
                 yield from _score_batch(batch, mat, spec, schema)
 
-    return _spread(queries).mapInArrow(run, schema)
+    return _spread(queries, scanned).mapInArrow(run, schema)
 
 
-def _spread(queries: DataFrame) -> DataFrame:
+def _spread(queries: DataFrame, scanned: bool = True) -> DataFrame:
     """Give the query side at least one partition per core.
 
     Each query row costs a pass over the whole catalogue, so a small query
     table stored in one file must not be scored by a single task.  Large
     inputs already have enough partitions and are left untouched (no shuffle).
+    Counting the partitions of a query side that is not a plain scan would run its
+    joins, so such a side is dealt out once instead.
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
+    if not scanned:
+        return queries.repartition(max(cores, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     if queries.rdd.getNumPartitions() < cores:
         return queries.repartition(cores)
     return queries
@@ -620,17 +626,20 @@ def _blocked_plan(queries, items, spec, schema, item_col, item_vector, n_items,
     )
     cand_schema = _output_schema(queries, cand_spec)
 
-    def run(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
-        if qpdf.empty or ipdf.empty:
-            return pd.DataFrame({name: [] for name in cand_schema.fieldNames()})
-        ibatch = pa.RecordBatch.from_pandas(ipdf[["_i", "_v"]], preserve_index=False)
-        irows, imat = _vectors_of(ibatch.column(1), spec.rank)
-        mat = _matrix(ipdf["_i"].to_numpy(dtype=np.int64)[irows], imat)
-        qbatch = pa.RecordBatch.from_pandas(qpdf[q_cols], preserve_index=False)
-        parts = [b.to_pandas() for b in _score_batch(qbatch, mat, cand_spec, cand_schema)]
-        return pd.concat(parts) if parts else pd.DataFrame({name: [] for name in cand_schema.fieldNames()})
-
-    cands = q.groupBy("_g", "_b").cogroup(it.groupBy("_g", "_b")).applyInPandas(run, cand_schema)
+    arrow_schema = to_arrow_schema(cand_schema)
+
+    def run(group: pa.Table, block: pa.Table) -> pa.Table:
+        # Arrow keeps nullable 64-bit keys exact.
+        parts = []
+        if len(group) and len(block):
+            ids, vectors = block.column("_i").combine_chunks(), block.column("_v").combine_chunks()
+            irows, imat = _vectors_of(vectors, spec.rank)
+            mat = _matrix(ids.to_numpy()[irows], imat)
+            for qbatch in group.select(q_cols).combine_chunks().to_batches():
+                parts += _score_batch(qbatch, mat, cand_spec, cand_schema)
+        return pa.Table.from_batches(parts).cast(arrow_schema) if parts else arrow_schema.empty_table()
+
+    cands = q.groupBy("_g", "_b").cogroup(it.groupBy("_g", "_b")).applyInArrow(run, cand_schema)
     if spec.all_pairs:
         return cands
     limit: Column = F.col("_n")

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
-# Default model settings of the recommender: rank 10, 5 iterations,
+# Default model settings: rank 10, 5 iterations,
 # regularisation 0.01 (scaled by rating counts inside ALS), confidence
 # weight 100 for implicit feedback, explicit and unconstrained, no shift,
 # an 80/20 split seeded with 7856 and a default of 6 recommendations.
@@ -29,7 +29,7 @@ class TrainSettings:
     """Immutable model configuration; every ALS parameter is set explicitly.
 
     ``num_blocks`` of ``None`` lets the trainer size the ALS blocks from the
-    session's default parallelism, so a big cluster gets enough blocks.
+    number of ratings.
     """
 
     rank: int = DEFAULT_RANK

@@ -148,6 +148,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# Names of rejected files that may be sent to every executor.
+MAX_BROADCAST_FILES = 10_000
+
+
 def ingest_rating_files(lines: DataFrame) -> Split:
     """Strict load of uploaded files: a file with any bad line is rejected whole.
 
@@ -156,8 +160,9 @@ def ingest_rating_files(lines: DataFrame) -> Split:
     its first malformed line number.
 
     The per-file verdict is a ``min`` aggregate, so it is computed map-side
-    and a single huge file never has to fit in one task; accepted lines are
-    then kept with an anti join on the (small) list of rejected files.
+    and a single huge file never has to fit in one task.  The names of rejected files are
+    found first: up to ``MAX_BROADCAST_FILES`` are broadcast, and the lines are not
+    shuffled.  More of them take an ordinary anti join.
     """
     parsed = parse_rating_lines(lines)
     rejects = (
@@ -165,7 +170,11 @@ def ingest_rating_files(lines: DataFrame) -> Split:
         .groupBy("file_name")
         .agg(F.min("line_no").alias("first_bad_line"))
     )
-    rows = parsed.join(rejects.select("file_name"), "file_name", "left_anti").select(
+    names = rejects.select("file_name")
+    first = names.limit(MAX_BROADCAST_FILES + 1).collect()
+    if len(first) <= MAX_BROADCAST_FILES:
+        names = F.broadcast(lines.sparkSession.createDataFrame(first, names.schema))
+    rows = parsed.join(names, "file_name", "left_anti").select(
         "file_name", "line_no", "user_id", "item_id", "rating"
     )
     return Split(rows, rejects)
@@ -211,21 +220,11 @@ def read_ratings_text(spark: SparkSession, path: str) -> DataFrame:
     the job with an error naming the line, as a strict batch import should.
     """
     fields = split_fields(strip_trailing_cr(F.col("value")))
-    parsed = spark.read.text(path).select(
-        F.col("value"),
-        parse_int32(field(fields, 1)).alias("user_id"),
-        parse_int32(field(fields, 2)).alias("item_id"),
-        parse_finite_double(field(fields, 3)).alias("rating"),
-    )
-    ok = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
-    return parsed.select(
-        F.when(ok, F.col("user_id"))
-        .otherwise(F.raise_error(F.concat(F.lit("malformed rating line: "), F.col("value"))))
-        .cast("int")
-        .alias("user_id"),
-        "item_id",
-        "rating",
-    )
+    user, item, rating = parse_int32(field(fields, 1)), parse_int32(field(fields, 2)), parse_finite_double(field(fields, 3))
+    error = F.raise_error(F.concat(F.lit("malformed rating line: "), F.col("value"))).cast("boolean")
+    # A filter sees every line, whichever columns are read later.
+    checked = F.when(user.isNotNull() & item.isNotNull() & rating.isNotNull(), F.lit(True)).otherwise(error)
+    return spark.read.text(path).where(checked).select(user.alias("user_id"), item.alias("item_id"), rating.alias("rating"))
 
 
 def read_ratings_jdbc(

@@ -76,7 +76,8 @@ def write_bucketed(
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.write.bucketBy(buckets, key)
+        rows.repartition(buckets, key)  # one file per bucket
+        .write.bucketBy(buckets, key)
         .sortBy(key)
         .format("parquet")
         .option("path", location)

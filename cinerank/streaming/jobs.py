@@ -95,8 +95,9 @@ def read_stream(spark: SparkSession, source: str, schema: T.StructType, max_file
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(source):
-        return reader.option("pathGlobFilter", os.path.basename(source)).parquet(os.path.dirname(source))
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
     return reader.parquet(source)
 
 
@@ -265,7 +266,7 @@ def retrain_stream(
     Each batch appends its usable ratings and writes one progress row: the
     number of ratings not yet seen by a model, carried over from the previous
     batch's row.  At ``min_new_ratings`` or more the model is refreshed on
-    the whole ratings table (keyed 80/20 split, fit, store as a new committed
+    the whole ratings table (fit on every rating, stored as a new committed
     version), a log row is written and the count starts again.  Nothing
     scans the ratings table to decide, and a replayed batch rewrites the
     same rows (a batch that already retrained is not trained again).
@@ -286,7 +287,7 @@ def retrain_stream(
         done = read_batches(spark, log_table, RETRAIN_LOG_SCHEMA).where(F.col("batch_id") == batch_id).first()
         if done is None and pending >= min_new_ratings:
             all_ratings = read_batches(spark, ratings_table, INGESTED_SCHEMA)
-            _, _, folder = refresh_model(spark, all_ratings, model_location, settings, evaluate=False)
+            _, _, folder = refresh_model(spark, all_ratings, model_location, settings, hold_out=False)
             entry = [(batch_id, os.path.basename(folder), pending)]
             write_batch(spark.createDataFrame(entry, RETRAIN_LOG_SCHEMA), log_table, batch_id)
             done = entry
