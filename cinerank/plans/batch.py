@@ -10,6 +10,10 @@ table, an export) write below the session's shared folder
 
 from __future__ import annotations
 
+from itertools import product
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,9 +25,20 @@ from cinerank.operators.split import held_out_rows, training_rows
 from cinerank.settings import DEFAULT_N, DEFAULT_RANK, TrainSettings, new_run_dir, table_path
 from cinerank.sources import exports, model_store, ratings, tables
 
+# Models that a sweep fits at the same time; each leaves much of a cluster idle between its steps.
+SWEEP_PARALLELISM = 4
 # The configurations the sweep evaluates when none are given:
 # (implicit, shift, nonnegative, rank, iterations).
 DEFAULT_SWEEP = ((False, False, True, 5, 10),)
+# The full grid: every combination of flags at rank 20, then ranks and iterations
+# for the two kinds of model worth tuning, explicit non-negative and implicit.
+_EXPLICIT, _IMPLICIT = (False, False, True), (True, False, False)
+FULL_SWEEP = tuple(dict.fromkeys([
+    *((*flags, 20, 10) for flags in product((False, True), repeat=3)),
+    *((*kind, rank, iterations) for kind in (_EXPLICIT, _IMPLICIT) for rank in (5, 10, 20, 40) for iterations in (10, 20)),
+    *((*_EXPLICIT, rank, 20) for rank in (8, 12, 15)),
+    *((*_IMPLICIT, rank, 20) for rank in (15, 25, 30)),
+]))
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -181,9 +196,13 @@ def refresh_model(
     location: str,
     settings: TrainSettings = TrainSettings(),
     evaluate: bool = True,
+    hold_out: bool = True,
 ) -> tuple[DataFrame, DataFrame | None, str]:
     """Split, fit on the training part, store, and report held-out error.
 
+    Without ``hold_out`` the model learns from every rating and is not
+    evaluated; a model that serves users is trained this way.
+
     ``ratings_rows`` carries ``rating_id`` for the keyed split.  The model is
     stored as a new committed version only after the fit succeeded; with
     ``evaluate`` the held-out ``scored, mse, rmse`` row is stored with it.
@@ -191,13 +210,14 @@ def refresh_model(
     """
     split = keyed_split(ratings_rows, train_fraction=settings.train_fraction, seed=settings.seed).persist()
     try:
-        model = training.fit(training_rows(split), settings)
+        model = training.fit(training_rows(split) if hold_out else split, settings)
         users = model.userFactors.select("id", "features")
         items = model.itemFactors.select("id", "features")
         report = None
-        if evaluate:
+        if evaluate and hold_out:
             scored = evaluation.predict_pairs(held_out_rows(split), users, items, settings.rank)
-            report = spark.createDataFrame([evaluation.error_metrics(scored).first()])
+            errors = evaluation.error_metrics(scored)
+            report = spark.createDataFrame([errors.first()], errors.schema)
         folder = model_store.save_model(spark, users, items, location, settings.rank, report)
     finally:
         split.unpersist()
@@ -205,12 +225,17 @@ def refresh_model(
     return stored, report, folder
 
 
-def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _location(spark: SparkSession, state_dir: str | None, name: str) -> str:
+    """Where a job keeps what later runs find again: below ``state_dir``, or in a fresh folder without one."""
+    return f"{state_dir.rstrip('/')}/{name}" if state_dir else new_run_dir(spark, name)
+
+
+def train_model(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Full refresh: split 80/20, fit rank 10, store the model with its held-out error.
 
-    Returns the stored factors.
+    Returns the stored factors.  With a ``state_dir`` the new version replaces the model kept there.
     """
-    location = new_run_dir(spark, "models")
+    location = _location(spark, state_dir, "models")
     factors, _, _ = refresh_model(spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), location)
     return factors
 
@@ -230,14 +255,22 @@ def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_store.factors_of(users, items)
 
 
-def load_or_train_model(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
-    """Reuse the stored model when readable, else train and store a new one."""
+def load_or_train_model(
+    spark: SparkSession, tables_dir: str, force: bool = False, state_dir: str | None = None
+) -> DataFrame:
+    """Reuse the stored model when readable, else train and store a new one.
+
+    The stored model is the newest one in ``state_dir``, or the tables' own without one.
+    """
+    location = _location(spark, state_dir, "models")
     if not force:
         try:
+            if state_dir:
+                users, items, _ = model_store.load_model(spark, location)
+                return model_store.factors_of(users, items)
             return load_model(spark, tables_dir)
         except model_store.ModelUnreadable:
             pass
-    location = new_run_dir(spark, "models")
     factors, _, _ = refresh_model(
         spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), location, evaluate=False
     )
@@ -254,34 +287,61 @@ def sweep_configurations(
     """
     split = keyed_split(_usable_ratings(spark, tables_dir, keep=("rating_id",))).persist()
     train, test = training_rows(split), held_out_rows(split)
-    rows = []
+
+    def measured(configuration: tuple) -> tuple:
+        implicit, shifted, nonnegative, rank, iterations = configuration
+        settings = TrainSettings(
+            rank=rank, max_iter=iterations, implicit=implicit, shift=shifted, nonnegative=nonnegative
+        )
+        model = training.fit(train, settings)
+        scored = evaluation.predict_pairs(test, model.userFactors, model.itemFactors, rank)
+        m = evaluation.error_metrics(scored).first()
+        return (*configuration, m["mse"], m["rmse"])
+
     try:
-        for implicit, shifted, nonnegative, rank, iterations in configurations:
-            settings = TrainSettings(
-                rank=rank, max_iter=iterations, implicit=implicit, shift=shifted, nonnegative=nonnegative
-            )
-            model = training.fit(train, settings)
-            scored = evaluation.predict_pairs(test, model.userFactors, model.itemFactors, rank)
-            m = evaluation.error_metrics(scored).first()
-            rows.append((implicit, shifted, nonnegative, rank, iterations, m["mse"], m["rmse"]))
+        with ThreadPool(SWEEP_PARALLELISM) as pool:
+            rows = pool.map(inheritable_thread_target(spark)(measured), configurations)
     finally:
         split.unpersist()
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def refresh_and_recommend(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:
-    """Retrain on the current feed, store the model, write every user's top n.
+def sweep_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of every configuration worth comparing, on one shared split."""
+    return sweep_configurations(spark, tables_dir, FULL_SWEEP)
+
+
+def serve_after_restart(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Answer known-user requests with the model that an earlier start stored.
+
+    The first start finds no model, so it trains one on all usable ratings and
+    stores it.  The next start loads it by its location alone.
+    """
+    location = _location(spark, state_dir, "models")
+    try:
+        users, items, _ = model_store.load_model(spark, location)
+    except model_store.ModelUnreadable:
+        refresh_model(spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), location, hold_out=False)
+        users, items, _ = model_store.load_model(spark, location)
+    answer, _ = recommend.known_user_requests(_user_requests(spark, tables_dir))
+    found = recommend.recommend_for_requests(answer, users, items)
+    return found.select("request_id", "user_id", F.col("item_id").cast("bigint").alias("item_id"), "score", "rank")
+
+
+def refresh_and_recommend(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_N, state_dir: str | None = None
+) -> DataFrame:
+    """Retrain on all current ratings, store the model, write every user's top n.
 
     Returns the recommendations table read back:
     ``user_id, item_id, score, rank``.
     """
-    root = new_run_dir(spark, "refresh")
     _, _, folder = refresh_model(
-        spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), f"{root}/models", evaluate=False
+        spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), _location(spark, state_dir, "models"), hold_out=False
     )
     users, items = spark.read.parquet(f"{folder}/user"), spark.read.parquet(f"{folder}/item")
     flat = recommend.recommend_all_users(users, items, n, nested=None)
-    table = f"{root}/recommendations"
+    table = _location(spark, state_dir, "recommendations")
     tables.write_table(spark, flat.select(F.col("user_id").cast("bigint"), "item_id", "score", "rank"), table)
     return tables.read_table(spark, table)
 
@@ -327,10 +387,12 @@ def evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored-model error per user over the feed: ``user_id, scored, mse, rmse``.
 
-    Finds the users the model serves badly.  A grouped aggregate with partial
-    sums, so a user with a large share of the feed costs one row per task.
+    Finds the users the model serves badly.  Users with a large share of the
+    feed are joined and summed apart, so their rows stay spread over the tasks.
     """
-    scored = predict_pairs(spark, tables_dir)
+    users, items = _stored_model(spark, tables_dir)
+    rows = _rated_rows(spark, tables_dir).select("user_id", F.col("movie_id").alias("item_id"), "rating")
+    scored = evaluation.predict_pairs(rows, users, items, DEFAULT_RANK, split_hot_users=True)
     err = F.col("rating") - F.col("prediction")
     return scored.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("scored"), F.avg(err * err).alias("mse")
@@ -397,13 +459,30 @@ def export_user_recommendations_json(spark: SparkSession, tables_dir: str) -> Da
     return exports.request_responses(nested, "request_id", "user_id", "recs")
 
 
-def write_recommendations_table(spark: SparkSession, tables_dir: str, mode: str = "overwrite") -> DataFrame:
-    """Write known-user recommendations to the recommendations table; read it back."""
-    table = new_run_dir(spark, "recommendations")
+def write_recommendations_table(
+    spark: SparkSession, tables_dir: str, mode: str = "overwrite", state_dir: str | None = None
+) -> DataFrame:
+    """Write known-user recommendations to the recommendations table; read it back.
+
+    With a ``state_dir`` the table is the one kept there, so ``append`` adds to earlier runs' rows.
+    """
+    table = _location(spark, state_dir, "recommendations")
     tables.write_table(spark, _known_user_recs(spark, tables_dir), table, mode)
     return tables.read_table(spark, table, RECS_SCHEMA)
 
 
+def publish_all_recommendations(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Replace the recommendations table with known users' answers, then append visitors'.
+
+    A visitor's id stands in ``user_id``.  Running the job again gives the same table.
+    """
+    table = _location(spark, state_dir, "recommendations")
+    tables.write_table(spark, _known_user_recs(spark, tables_dir), table, "overwrite")
+    visitors = recommend_visitors(spark, tables_dir).withColumnRenamed("visitor_id", "user_id")
+    tables.write_table(spark, visitors.select(*RECS_SCHEMA.fieldNames()), table, "append")
+    return tables.read_table(spark, table, RECS_SCHEMA)
+
+
 def export_all_recommendations_json(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Write one JSON record per user to an export folder; return the records."""
     folder = new_run_dir(spark, "exports")
@@ -427,12 +506,12 @@ def item_vectors_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ordinal_positions(df: DataFrame, key: str, ranges: int = 64) -> DataFrame:
     """Add ``pos``: 1 + the number of rows with a smaller ``key`` (keys unique)."""
-    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if bounds["lo"] is None:
+    # Cut at quantiles, so one outlying key does not put all others into one range.
+    parts = [i / ranges for i in range(1, ranges)]
+    cuts = df.agg(F.percentile_approx(key, parts)).first()[0]
+    if cuts is None:
         return df.withColumn("pos", F.lit(None).cast("int"))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, (hi - lo) // ranges + 1)
-    tagged = df.withColumn("_range", ((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    tagged = df.withColumn("_range", sum((F.col(key) > F.lit(c)).cast("int") for c in sorted(set(cuts))))
     sizes = tagged.groupBy("_range").count()
     offsets = sizes.select(
         "_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")).alias("_offset")
