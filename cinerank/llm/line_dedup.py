@@ -63,8 +63,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     starts = F.concat(F.transform("_ranges", lambda r: r["start"]), F.array(F.size(lines)))
     kept = F.zip_with(stops, starts, lambda stop, start: F.array_join(F.slice(lines, stop + 1, F.greatest(start - stop, F.lit(0))), ""))
     text = F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    changed = {"text": text}
+    joined = docs.join(found, docs["doc_id"] == found["_repeated"], "left").withColumn("text", text)
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_ranges").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)
-    joined = docs.join(found, docs["doc_id"] == found["_repeated"], "left")
-    return joined.select(*[changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
+        length = F.when(F.col("_repeated").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        joined = joined.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return joined.select(*docs.columns)
