@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "noop"])
+    parser.add_argument("--state", help="folder of the model and tables that later runs find again")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -48,7 +49,10 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.tables_dir and args.output) or args.job not in available:
         parser.error(f"give JOB TABLES_DIR OUTPUT; JOB is one of: {', '.join(sorted(available))}")
     spark = SparkSession.builder.appName(f"cinerank-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables_dir)
+    job, state = available[args.job], {"state_dir": args.state} if args.state else {}
+    if state and "state_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps nothing between runs")
+    result = job(spark, args.tables_dir, **state)
     writer = result.write.format(args.format)
     if args.format == "noop":
         writer.mode("overwrite").save()
