@@ -41,6 +41,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """
     windows = stored(_windows(docs), "line_windows")
     first = windows.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "pos")).alias("first")).where("n > 1")
+    first = stored(first, "repeated_windows")  # a join of two stored tables can split a window that many documents share
     later = windows.join(first, "key").where(F.struct("doc_id", "pos") != F.col("first")).select("doc_id", "pos").distinct()
     by_place = Window.partitionBy("doc_id").orderBy("pos")
     apart = F.coalesce(F.col("pos") > F.lag("pos").over(by_place) + WINDOW_LINES, F.lit(True))
