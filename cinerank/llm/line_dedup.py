@@ -59,12 +59,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     document that repeats others from end to end keeps an empty text.
     """
     found = repeated_ranges(docs).select(F.col("doc_id").alias("_repeated"), F.col("ranges").alias("_ranges"))
-    lines, no = _lines(F.col("text")), F.array().cast("array<int>")
+    lines = F.col("_lines")
     stops = F.concat(F.array(F.lit(0)), F.transform("_ranges", lambda r: r["stop"]))
     starts = F.concat(F.transform("_ranges", lambda r: r["start"]), F.array(F.size(lines)))
     kept = F.zip_with(stops, starts, lambda stop, start: F.array_join(F.slice(lines, stop + 1, F.greatest(start - stop, F.lit(0))), ""))
     text = F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    joined = docs.join(found, docs["doc_id"] == found["_repeated"], "left").withColumn("text", text)
+    joined = docs.join(found, docs["doc_id"] == found["_repeated"], "left")
+    # The lines are a column of their own, so that a text is split once and not for each range.
+    joined = joined.withColumn("_lines", F.when(F.col("_ranges").isNotNull(), _lines(F.col("text")))).withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.when(F.col("_repeated").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         joined = joined.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
