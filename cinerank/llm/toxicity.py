@@ -32,7 +32,7 @@ PREFIXES = (4, 5, 6)
 # A sequence is this many consecutive words; longer texts are cut into several.
 SEQUENCE = 64
 # The model is fitted on at most so many labelled documents.
-SAMPLE_TOXIC, SAMPLE_CLEAN = 2_000, 6_000
+SAMPLE_TOXIC, SAMPLE_CLEAN = 1_000, 3_000
 MIN_EVIDENCE, MIN_SHARE = 15.0, 0.8
 STEPS, RATE, PENALTY = 120, 0.2, 1e-3
 TOXIC_FROM = 0.3
@@ -205,7 +205,8 @@ def train(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC, clean:
     Rows without a label are left out.  Without labelled toxic and clean texts every text scores as clean.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, {1: toxic, 0: clean}).toArrow().sort_by("doc_id")
-    texts = [folded_words(t.as_py()) for t in sample["text"]]
+    known: dict[bytes, bytes] = {}  # one object for each distinct word
+    texts = [[known.setdefault(w, w) for w in folded_words(t.as_py())] for t in sample["text"]]
     return fit(texts, sample["label"].to_numpy().astype(np.int64))
 
 
