@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 # Words whose ids a task remembers.
 REMEMBERED = 600_000
+# Marks that may end a word; an apostrophe can open a contraction.
+MARKS = string.punctuation.replace("'", "")
+# Byte-level vocabularies spell a byte as its Latin-1 character if that is visible, else as the next one from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+SPELLING = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
 # Small row groups and pages let a reader fetch the ids of a few documents.
 ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 256 << 10
 
@@ -34,25 +41,35 @@ class WordEncoder(dict):
     A byte-level tokenizer never joins what stands before a space with the
     space, unless that is preceded by another space.  So the ids of a text
     without double spaces are those of its words, each with the space before it.
+    Letters are never joined with the marks after them either, nor a lone line
+    break with its neighbours.  A word of letters alone needs no further splitting, so
+    it goes straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer: Tokenizer, before: str, opening: WordEncoder | None = None):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.model, self.before = tokenizer, tokenizer.model, before
         self.opening = self if opening is None else opening
-        self.marks = {mark: self._encode(mark) for mark in ".,\n"}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_letters(self, word: str) -> bytes:
+        spelled = (self.before + word).encode().decode("latin-1").translate(SPELLING)
+        ids = [t.id for t in self.model.tokenize(spelled)]
+        return pack(f"<{len(ids)}I", *ids)
+
     def __missing__(self, word: str) -> bytes:
         line, end, rest = word.partition("\n")
-        if rest[:1].isalnum() and (line[-1:] == "." or line[-1:].isalnum()):  # a lone line break is never joined
-            return self[line] + self.marks[end] + self.opening[rest]
-        if word[-1:] in self.marks and word[:-1].isalpha():  # nor a letter and a mark
-            ids = self[word[:-1]] + self.marks[word[-1]]
-        else:
+        if rest[:1].isalnum() and (line[-1:].isalnum() or line[-1:] in MARKS) and line:
+            return self[line] + self.opening[end] + self.opening[rest]
+        letters = word.rstrip(MARKS)
+        if not letters.isalpha():
             ids = self._encode(self.before + word)
+        elif letters == word:
+            ids = self._encode_letters(word)
+        else:
+            ids = self[letters] + self.opening[word[len(letters) :]]
         if len(self) < REMEMBERED:
             self[word] = ids
         return ids
