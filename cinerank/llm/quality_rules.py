@@ -1,9 +1,10 @@
 """Rules that reject broken, repetitive or incompressible texts.
 
-Ordinary prose compresses within a narrow band that rises with its length.
-Text far above the band repeats itself; text below it is noise such as keys
-or encoded bytes.  The band is applied to the whole text and to fixed chunks
-of it, so that a long good text cannot hide a bad part and the other way round.
+Texts of one length compress within a narrow band that rises with the length.
+Text above the band repeats itself or has few different words; text below it is
+noise such as keys or encoded bytes.  The band of each length is taken from the
+corpus itself and applied to the whole text and to fixed chunks of it, so that
+a long good text cannot hide a bad part and the other way round.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.llm.stored import stored
 from cinerank.llm.text import plain_words
 
 MIN_WORDS = 50
@@ -24,11 +26,20 @@ LEVEL = 3
 CHUNK_BYTES = 2048
 # A text is rejected when more than this part of its chunks leaves the band.
 MAX_BAD_CHUNKS = 0.25
+# Length classes: so many for each doubling of the bytes, up to the longest string.
+CLASS_STEPS = 4
+CLASSES = 31 * CLASS_STEPS + 1
+# A band reaches beyond the quartiles by so many times their distance, and by at least this part
+# of the ratio: many near copies of one text would otherwise narrow it to themselves.
+FENCE = 2.0
+MIN_FENCE = 0.04
+# Lengths with fewer texts and chunks than this take the fixed bands.
+MIN_PARTS = 30
 # From so many bytes on: the lowest and highest ratio of plain to compressed size.
-BANDS = ((0, 0.0, 3.0), (256, 1.1, 3.0), (1024, 1.3, 4.0), (8192, 1.5, 5.0), (65536, 1.6, 6.0))
+FIXED_BANDS = ((0, 0.0, 3.0), (256, 1.1, 3.0), (1024, 1.3, 4.0), (8192, 1.5, 5.0), (65536, 1.6, 6.0))
 
-FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "bad_chunks", "in_band")
-TYPES = "doc_id long, " + ", ".join(f"{n} long" for n in FIELDS[:5]) + ", ratio double, bad_chunks double, in_band boolean"
+FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "size", "ratio", "chunks")
+TYPES = "doc_id long, " + ", ".join(f"{n} long" for n in FIELDS[:6]) + ", ratio double, chunks array<double>"
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -51,11 +62,6 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _in_band(size: int, ratio: float) -> bool:
-    low, high = next((low, high) for start, low, high in reversed(BANDS) if size >= start)
-    return low <= ratio <= high
-
-
 def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     """The values of ``FIELDS`` for one text."""
     text = text or ""
@@ -64,24 +70,49 @@ def measure(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     def ratio(part: bytes) -> float:
         return len(part) / len(compressor.compress(part))
 
-    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
-    bad = sum(not _in_band(len(c), ratio(c)) for c in chunks) / max(1, len(chunks))
     whole = ratio(data)
+    chunks = [ratio(data[i : i + CHUNK_BYTES]) for i in range(0, len(data), CHUNK_BYTES)] if len(data) > CHUNK_BYTES else [whole]
     return (
         len(words), len(text) - sum(map(text.count, " \t\n\v\f\r")), sum(map(text.count, "#*$%&|<>")),
-        repeated_lines(data), repeated_words(words), whole, bad, _in_band(len(data), whole) and bad <= MAX_BAD_CHUNKS,
+        repeated_lines(data), repeated_words(words), len(data), whole, chunks,
     )
 
 
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=LEVEL)
-    types = [pa.int64()] * 5 + [pa.float64()] * 2 + [pa.bool_()]
+    types = [pa.int64()] * 6 + [pa.float64(), pa.list_(pa.float64())]
     for batch in batches:
         rows = [measure(text.as_py(), compressor) for text in batch.column(1)]
         columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", *FIELDS])
 
 
+def _length_class(size):
+    return F.round(CLASS_STEPS * F.log2(F.greatest(size, F.lit(1)))).cast("int")
+
+
+def _parts():
+    """Length class and ratio of each chunk."""
+    return F.transform(
+        "chunks", lambda ratio, i: F.struct(_length_class(F.least(F.lit(CHUNK_BYTES), F.col("size") - CHUNK_BYTES * i)).alias("class"), ratio.alias("ratio"))
+    )
+
+
+def ratio_bands(measured: DataFrame) -> list[tuple[float, float]]:
+    """The lowest and highest ordinary ratio of each length class, from the quartiles of the texts and chunks in it."""
+    whole = F.array(F.struct(_length_class(F.col("size")).alias("class"), F.col("ratio")))
+    parts = measured.select(F.inline(F.when(F.size("chunks") > 1, F.concat(whole, _parts())).otherwise(whole)))
+    # Rounded ratios have few different values, so exact quartiles stay small.
+    quartiles = F.percentile(F.round("ratio", 3), F.array(F.lit(0.25), F.lit(0.75)))
+    found = parts.groupBy("class").agg(F.count("*").alias("n"), quartiles.alias("q")).where(F.col("n") >= MIN_PARTS)
+    bands = [next((low, high) for start, low, high in reversed(FIXED_BANDS) if 2 ** (i / CLASS_STEPS) >= start or not start) for i in range(CLASSES)]
+    for row in found.collect():  # one row per class
+        low, high = row.q
+        fence = max(FENCE * (high - low), MIN_FENCE * high)
+        bands[row["class"]] = low - fence, high + fence
+    return bands
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Measure every document (``doc_id``, ``text``) and say whether to keep it.
 
@@ -92,4 +123,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_measure, TYPES)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.col("in_band"))
+    measured = stored(rows.withColumn("base_failed", failed), "text_measurements")
+    lows, highs = (F.lit(list(limits)) for limits in zip(*ratio_bands(measured.where("NOT base_failed"))))
+
+    def in_band(length_class, ratio):
+        return ratio.between(F.get(lows, length_class), F.get(highs, length_class))
+
+    bad = F.size(F.filter(_parts(), lambda p: ~in_band(p["class"], p["ratio"]))) / F.size("chunks")
+    judged = measured.withColumn("bad_chunks", bad)
+    kept = ~F.col("base_failed") & in_band(_length_class(F.col("size")), F.col("ratio")) & (F.col("bad_chunks") <= MAX_BAD_CHUNKS)
+    return judged.withColumn("kept", kept).drop("size", "chunks")
