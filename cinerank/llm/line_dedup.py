@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cinerank.llm.stored import stored
 
 WINDOW_LINES = 3
-# Where a new line begins; white space stays with the line before it.
-LINE_START = r"(?<=\n|[.!?] )(?=\S)"
+# Where a new line begins: after a line break or a sentence, unless only white space is left of the line.
+LINE_START = r"(?<=\n|[.!?][ \t])(?=[ \t]*\S)"
 
 
 def _lines(text):
@@ -25,7 +25,7 @@ def _lines(text):
 
 def _windows(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``pos`` (first line) and ``key`` of every window."""
-    hashes = F.transform(_lines(F.col("text").cast("string")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \n"))))
+    hashes = F.transform(_lines(F.col("text").cast("string")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))))
     keys = F.transform(
         F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW_LINES - 1), F.lit(0))),
         lambda h, i: F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW_LINES))),
