@@ -1,10 +1,13 @@
 """Removing passages that repeat within or across documents.
 
-Three consecutive lines form a window.  A window found before, in an earlier
-document or earlier in the same one, is a repeat, and all its lines go; overlapping
-repeats are merged first.  A line ends at a line break or after a sentence, so
-a passage is found however it is wrapped.  Everything runs as DataFrame
-operations; a window that stands in very many documents is counted before it is shuffled.
+A line ends at a line break or after a sentence, so a passage is found however
+it is wrapped.  Lines are cut further into pieces of a few words, at words that the text
+itself decides, so that a passage inside one long line is found too.
+Three consecutive pieces form a window.  A window found before, in an earlier
+document or earlier in the same one, is a repeat; overlapping repeats are
+merged, and what is then three whole lines or ``PASSAGE_WORDS`` words long goes.
+Everything runs as DataFrame operations; a window that stands in very many documents is
+counted before it is shuffled.
 """
 
 from __future__ import annotations
@@ -14,28 +17,46 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.stored import stored
 
-WINDOW_LINES = 3
+WINDOW_PIECES = 3
+PASSAGE_LINES = 3
+PASSAGE_WORDS = 20
 # Where a new line begins: after a line break or a sentence, unless only white space is left of the line.
 LINE_START = r"(?<=\n|[.!?][ \t])(?=[ \t]*\S)"
+# Within a line a piece begins at each word with one of these first letters (about a fifth of all words), and at each
+# word from which nine others follow.  So no piece has over ten words, and any 50 words hold three pieces that depend on
+# nothing outside them.
+FIRST_LETTERS = "bcdfglBCDFGLб-дБ-Д27"
+WORD_START = rf"(?<=\S[ \t])(?=[ \t]*+(?:[{FIRST_LETTERS}]|(?:[^\s{FIRST_LETTERS}]\S*+(?<![.!?])[ \t]++){{9}}))"
+LINE_END = r"(?:\n|[.!?][ \t])\z"
 
 
-def _lines(text):
-    return F.split(text, LINE_START)
+def _pieces(text):
+    """The text cut into pieces; white space between them stays, so that joined they are the text."""
+    return F.split(text, f"{LINE_START}|{WORD_START}")
+
+
+def _is_passage(pieces, found):
+    """Whether a range of pieces holds enough words or whole lines."""
+    text = F.array_join(F.slice(pieces, found["start"] + 1, found["stop"] - found["start"]), "")
+    line_ends = F.filter(
+        F.sequence(found["start"], found["stop"]), lambda i: (i == 0) | (i == F.size(pieces)) | F.get(pieces, i - 1).rlike(LINE_END)
+    )
+    return (F.regexp_count(text, F.lit(r"\S+")) >= PASSAGE_WORDS) | (F.size(line_ends) > PASSAGE_LINES)
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``pos`` (first line) and ``key`` of every window."""
-    hashes = F.transform(_lines(F.col("text").cast("string")), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))))
+    """``doc_id``, ``pos`` (first piece) and ``key`` of every window."""
+    hashes = F.transform(_pieces(F.col("text").cast("string")), lambda piece: F.xxhash64(F.btrim(piece, F.lit(" \t\r\n"))))
     keys = F.transform(
-        F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW_LINES - 1), F.lit(0))),
-        lambda h, i: F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW_LINES))),
+        F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW_PIECES - 1), F.lit(0))),
+        lambda h, i: F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW_PIECES))),
     )
     found = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", hashes.alias("hashes"))
     return found.select("doc_id", F.posexplode(keys).alias("pos", "key"))
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """Lines to remove: ``doc_id`` and ascending, disjoint ``ranges`` of line numbers (``start`` up to ``stop``).
+    """Repeated pieces: ``doc_id`` and ascending, disjoint ``ranges`` of piece numbers (``start`` up to ``stop``).
 
     The first occurrence, by ``doc_id`` and position, stays.
     """
@@ -44,9 +65,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     first = stored(first, "repeated_windows")  # a join of two stored tables can split a window that many documents share
     later = windows.join(first, "key").where(F.struct("doc_id", "pos") != F.col("first")).select("doc_id", "pos").distinct()
     by_place = Window.partitionBy("doc_id").orderBy("pos")
-    apart = F.coalesce(F.col("pos") > F.lag("pos").over(by_place) + WINDOW_LINES, F.lit(True))
+    apart = F.coalesce(F.col("pos") > F.lag("pos").over(by_place) + WINDOW_PIECES, F.lit(True))
     runs = later.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(by_place))
-    merged = runs.groupBy("doc_id", "run").agg(F.min("pos").alias("start"), (F.max("pos") + WINDOW_LINES).alias("stop"))
+    merged = runs.groupBy("doc_id", "run").agg(F.min("pos").alias("start"), (F.max("pos") + WINDOW_PIECES).alias("stop"))
     return merged.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("ranges"))
 
 
@@ -54,19 +75,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without later occurrences of repeated passages, in its own columns.
 
     Only ``text`` changes, and ``n_chars``, if there is one, follows it.  Texts of fewer than
-    three lines, null texts and rows without a ``doc_id`` stay as they are.
+    three pieces, null texts and rows without a ``doc_id`` stay as they are.
     Rows that share a ``doc_id`` count as one document.  A
     document that repeats others from end to end keeps an empty text.
     """
     found = repeated_ranges(docs).select(F.col("doc_id").alias("_repeated"), F.col("ranges").alias("_ranges"))
-    lines = F.col("_lines")
-    stops = F.concat(F.array(F.lit(0)), F.transform("_ranges", lambda r: r["stop"]))
-    starts = F.concat(F.transform("_ranges", lambda r: r["start"]), F.array(F.size(lines)))
-    kept = F.zip_with(stops, starts, lambda stop, start: F.array_join(F.slice(lines, stop + 1, F.greatest(start - stop, F.lit(0))), ""))
+    pieces = F.col("_pieces")
+    stops = F.concat(F.array(F.lit(0)), F.transform("_passages", lambda r: r["stop"]))
+    starts = F.concat(F.transform("_passages", lambda r: r["start"]), F.array(F.size(pieces)))
+    kept = F.zip_with(stops, starts, lambda stop, start: F.array_join(F.slice(pieces, stop + 1, F.greatest(start - stop, F.lit(0))), ""))
     text = F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
     joined = docs.join(found, docs["doc_id"] == found["_repeated"], "left")
-    # The lines are a column of their own, so that a text is split once and not for each range.
-    joined = joined.withColumn("_lines", F.when(F.col("_ranges").isNotNull(), _lines(F.col("text")))).withColumn("text", text)
+    # The pieces are a column of their own, so that a text is split once and not for each range.
+    joined = joined.withColumn("_pieces", F.when(F.col("_ranges").isNotNull(), _pieces(F.col("text"))))
+    joined = joined.withColumn("_passages", F.filter("_ranges", lambda r: _is_passage(pieces, r))).withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.when(F.col("_repeated").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         joined = joined.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
