@@ -26,6 +26,8 @@ WINDOW_WORDS = 13
 # Words per index segment and per block of test items; both bound a task's memory.
 SEGMENT_WORDS = 1_000_000
 BLOCK_WORDS = 500_000
+# Documents per segment: a document's place in it has 20 bits.
+SEGMENT_DOCS = 1_000_000
 # A document is contaminated when test passages cover at least a twentieth of its words.
 CONTAMINATED_PART = 20
 
@@ -58,7 +60,7 @@ def _build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc_ids.append(doc_id.as_py())
             codes.append(np.fromiter(map(terms.__getitem__, found), np.int32, len(found)))
             total += len(found)
-            if total >= SEGMENT_WORDS:
+            if total >= SEGMENT_WORDS or len(doc_ids) >= SEGMENT_DOCS:
                 yield _segment(number, doc_ids, codes, list(terms), schema)
                 number, doc_ids, codes, total = number + 1, [], [], 0
                 terms.clear()

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
+
+import pyarrow as pa
 
 from cinerank.llm import decontamination
 from cinerank.llm.text import folded_words
@@ -49,3 +52,11 @@ def test_odd_rows(spark, odd_documents, no_documents):
     assert len(got) == 8 and got[1].n_words == 0 and not got[2].contaminated
     assert got[4].contaminated and got[4].item_ids == [1] and got[7].n_hit > 0 and got[7].item_ids == []
     assert decontamination.contamination(no_documents, items).count() == 0
+
+
+def test_segments_of_empty_texts_stay_numbered(monkeypatch):
+    monkeypatch.setattr(decontamination.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    n = (1 << 20) + 5
+    texts = pa.RecordBatch.from_arrays([pa.array(range(n), pa.int64()), pa.nulls(n, pa.string())], names=["doc_id", "text"])
+    sizes = [len(segment.column(1)[0]) for segment in decontamination._build([texts])]
+    assert sum(sizes) == n and max(sizes) <= 1 << 20
