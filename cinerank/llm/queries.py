@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import (
-    decontamination, licenses, line_dedup, packing, quality_classifier, quality_rules, sharding, simhash, tokens, toxicity,
+    decontamination, fill_in_middle, licenses, line_dedup, packing, quality_classifier, quality_rules, sharding, simhash, tokens, toxicity,
 )
 from cinerank.llm.samples import fold
 from cinerank.settings import table_path
@@ -122,3 +122,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, _labels(spark, tables_dir, "toxic", TOXICITY_FOLDS, TOXICITY_HELD_OUT))
     found = _judged(toxicity.score(docs, model), TOXICITY_FOLDS, TOXICITY_HELD_OUT, toxicity.TOXIC_FROM)
     return found.select("doc_id", "held_out", "score", "predicted", "spans")
+
+
+def middle_last_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with checksums of the output and of the text rebuilt from it."""
+    rows = fill_in_middle.fill_in_middle(_read(spark, tables_dir, "documents"))
+    checksum = lambda text: F.sha2(text.cast("binary"), 256)
+    return rows.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", checksum(F.col("output")).alias("output_sha256"),
+        checksum(fill_in_middle.restored(F.col("form"), F.col("output"))).alias("restored_sha256"),
+    )
