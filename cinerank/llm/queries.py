@@ -7,6 +7,7 @@ folder and returns one DataFrame.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm import (
-    decontamination, fill_in_middle, licenses, line_dedup, packing, quality_classifier, quality_rules, sharding, simhash, tokens, toxicity,
+    alignment, decontamination, fill_in_middle, licenses, line_dedup, packing, quality_classifier, quality_rules, sharding, simhash, tokens, toxicity,
 )
 from cinerank.llm.samples import fold
 from cinerank.settings import table_path
@@ -132,3 +133,11 @@ def middle_last_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars", checksum(F.col("output")).alias("output_sha256"),
         checksum(fill_in_middle.restored(F.col("form"), F.col("output"))).alias("restored_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, with a checksum of the groups."""
+    checksum = lambda groups: sha256(groups).hexdigest() if groups else ""
+    docs = _read(spark, tables_dir, "documents")
+    found = alignment.align(docs, tokens.tokenizer_path(), alignment.piece_tokenizer_path(), describe=checksum)
+    return found.withColumnRenamed("groups", "groups_sha256")
