@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that takes (spark, tables folder), by name."""
-    from cinerank.plans import batch
+    from cinerank.plans import batch, feedback
     from cinerank.streaming import jobs as streaming
 
     found = {}
-    for module in (batch, streaming):
+    for module in (batch, feedback, streaming):
         for name, fn in vars(module).items():
             if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__:
                 if list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators.preferences import request_entries, resolve_entries, visitor_requests_to_answer
 from cinerank.operators.joins import skew_split_join
-from cinerank.operators.scoring import all_pair_scores, profiles_from_entries, top_n_by_dot, top_n_for_entries
+from cinerank.operators.scoring import all_pair_scores, profiles_from_entries, spread, top_n_by_dot, top_n_for_entries
 from cinerank.settings import DEFAULT_N
 from cinerank.sources.ratings import INT32_MAX, INT32_MIN
 
@@ -46,9 +46,9 @@ def recommend_for_requests(
     execution splits a hot user); the scoring itself needs no shuffle.
     """
     users = user_vectors.select(F.col("id").alias("user_id"), "features")
-    queries = requests.join(users, "user_id")
+    queries = spread(requests).join(users, "user_id")
     return top_n_by_dot(
-        queries, item_vectors, keys=("request_id", "user_id"), n="n", item_col="id", scanned=False, **scoring
+        queries, item_vectors, keys=("request_id", "user_id"), n="n", item_col="id", dealt_out=True, **scoring
     )
 
 
@@ -102,15 +102,15 @@ def similar_items(item_vectors: DataFrame, n: int = DEFAULT_N, **scoring) -> Dat
     )
 
 
-def visitor_profiles(aligned: DataFrame, rank: int) -> DataFrame:
-    """Rating-weighted sum of the resolved item vectors, one row per request.
+def visitor_profiles(aligned: DataFrame, rank: int, key: str = "request_id") -> DataFrame:
+    """Rating-weighted sum of the resolved item vectors, one row per request (or other ``key``).
 
     A grouped sum of ``rank`` components: partial sums are combined map-side,
     so a request listing thousands of movies costs one row per task.
     """
     sums = [F.sum(F.col("rating") * F.col("features")[i].cast("double")).alias(f"_p{i}") for i in range(rank)]
-    return aligned.groupBy("request_id").agg(*sums).select(
-        "request_id", F.array(*[F.col(f"_p{i}") for i in range(rank)]).alias("profile")
+    return aligned.groupBy(key).agg(*sums).select(
+        key, F.array(*[F.col(f"_p{i}") for i in range(rank)]).alias("profile")
     )
 
 
@@ -166,5 +166,5 @@ def recommend_visitors(
     queries = answer.drop("entries").join(profiles, "request_id")
     return top_n_by_dot(
         queries, item_vectors, keys=("request_id", "visitor_id"), vector="profile", n="n", item_col="id",
-        kept_col="kept", with_ties=with_ties, rank=rank, **scoring,
+        kept_col="kept", with_ties=with_ties, rank=rank, dealt_out=True, **scoring,
     )

@@ -16,12 +16,11 @@ model's catalogue.  Two physical strategies compute exactly the same rows:
   and the query side streams through ``mapInArrow``.  The big side is never
   shuffled; each task scores an Arrow batch against the whole catalogue
   with NumPy and keeps N per query.
-* **blocked** (any catalogue size): items are hashed into blocks of at most
-  ``items_per_block``, queries into groups of at most ``queries_per_group``;
-  every (query group, item block) pair meets in one ``cogroup`` task that
-  keeps N candidates per query and block, and a final windowed
-  ``row_number`` merges the candidates.  No task holds more than one query
-  group and one item block, and no all-pairs table is materialised.
+* **in blocks** (any catalogue size): items are sorted by the length of their
+  vectors and cut into blocks of a bounded size.  One block after the other, the
+  longest vectors first, is broadcast and improves every query's list.  No item scores more
+  than the length of its vector times the query's, so a query is done as soon as
+  the later blocks cannot reach its N-th best score.  Neither side is copied per group or shuffled by query.
 
 Scores are computed in double precision with one matrix product per block.
 They equal the left-to-right sum of :func:`cinerank.functions.vectors.dot`
@@ -32,27 +31,33 @@ with factors stored at a fixed binary precision.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+
+from cinerank.settings import new_run_dir
 
 # Item matrices up to this size are broadcast (64 MiB of doubles is about
-# 800,000 items at rank 10); larger catalogues use the blocked plan.
+# 800,000 items at rank 10); larger catalogues are cut into blocks of that size.
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 # Score-matrix cells computed at once inside a task (32 MiB of doubles).
 _CHUNK_CELLS = 4 << 20
-# Cells per block when every cell is an output row (all-pairs scoring).
+# Result rows that a task hands over at once.
 _OUTPUT_CELLS = 1 << 20
 # Rows asking for at most this many items are ranked together.
 _SMALL_N = 64
 # Column groups whose maxima bound the k-th best score of a row (small k).
 _BOUND_GROUPS = 256
+# A query's list while it is improved block by block.
+_FOUND = "array<struct<item: long, score: double, rank: int>>"
+# Rounding may lift a score above the product of the two lengths by this part.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -63,7 +68,7 @@ class ItemMatrix:
     vectors: np.ndarray  # float64, items x rank
 
 
-def _vectors_of(arr: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray]:
+def vectors_of(arr: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows whose list holds exactly ``rank`` values, and their matrix."""
     arr = arr.combine_chunks() if isinstance(arr, pa.ChunkedArray) else arr
     lengths = pc.list_value_length(arr).fill_null(-1).to_numpy(zero_copy_only=False)
@@ -238,7 +243,6 @@ class TopNSpec:
     with_ties: bool = False
     all_pairs: bool = False
     entries: str | None = None
-    n_out: str | None = None
 
 
 def _output_schema(queries: DataFrame, spec: TopNSpec) -> T.StructType:
@@ -253,13 +257,11 @@ def _output_schema(queries: DataFrame, spec: TopNSpec) -> T.StructType:
         extra.append(T.StructField(spec.rank_col, T.IntegerType(), False))
     if spec.kept_col and not spec.all_pairs:
         extra.append(T.StructField(spec.kept_col, T.IntegerType(), False))
-    if spec.n_out and not spec.all_pairs:
-        extra.append(T.StructField(spec.n_out, T.LongType(), False))
     return T.StructType(fields + extra)
 
 
 def _batch_result(
-    batch: pa.RecordBatch, spec: TopNSpec, schema: T.StructType, rows, ids, scores, ranks=None, kept=None, n=None
+    batch: pa.RecordBatch, spec: TopNSpec, schema: T.StructType, rows, ids, scores, ranks=None, kept=None
 ):
     def keys_at(index: np.ndarray) -> list[pa.Array]:
         idx = pa.array(index, type=pa.int64())
@@ -280,8 +282,6 @@ def _batch_result(
             arrays.append(pa.array(ranks, type=pa.int32()))
         if spec.kept_col and not spec.all_pairs:
             arrays.append(pa.array(kept, type=pa.int32()))
-        if spec.n_out and not spec.all_pairs:
-            arrays.append(pa.array(n, type=pa.int64()))
     return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
         [pa.field(f.name, a.type, f.nullable) for f, a in zip(schema.fields, arrays)]
     ))
@@ -322,7 +322,7 @@ def _query_arrays(batch: pa.RecordBatch, spec: TopNSpec, mat: ItemMatrix | None
     if spec.entries:
         rows, qvec = _profiles_of(batch.column(batch.schema.get_field_index(spec.entries)), mat)
     else:
-        rows, qvec = _vectors_of(batch.column(batch.schema.get_field_index(spec.vector)), spec.rank)
+        rows, qvec = vectors_of(batch.column(batch.schema.get_field_index(spec.vector)), spec.rank)
     take = pa.array(rows, type=pa.int64())
     if isinstance(spec.n, int):
         n = np.full(len(rows), spec.n, dtype=np.int64)
@@ -336,6 +336,18 @@ def _query_arrays(batch: pa.RecordBatch, spec: TopNSpec, mat: ItemMatrix | None
     return rows, qvec, n, self_ids
 
 
+def _slices(batch: pa.RecordBatch, n: int | str, items: int) -> Iterator[pa.RecordBatch]:
+    """A batch in slices whose results stay within a bounded number of rows, or one query each."""
+    if isinstance(n, int):
+        wanted = np.full(len(batch), min(n, items))
+    else:
+        wanted = np.clip(batch.column(batch.schema.get_field_index(n)).fill_null(0).to_numpy(zero_copy_only=False), 0, items)
+    cuts = np.flatnonzero(np.diff(np.cumsum(wanted, dtype=np.int64) // _OUTPUT_CELLS)) + 1
+    for start, stop in zip([0, *cuts], [*cuts, len(batch)]):
+        if stop > start:
+            yield batch.slice(start, stop - start)
+
+
 def _score_batch(batch: pa.RecordBatch, mat: ItemMatrix, spec: TopNSpec, schema: T.StructType):
     """Result batches of one query batch against one item matrix."""
     rows, qvec, n, self_ids = _query_arrays(batch, spec, mat)
@@ -344,13 +356,13 @@ def _score_batch(batch: pa.RecordBatch, mat: ItemMatrix, spec: TopNSpec, schema:
             yield _batch_result(batch, spec, schema, rows[r], ids, sc)
         return
     r, ids, sc, rk, kept = _top_for_rows(qvec, n, mat, self_ids, spec.with_ties)
-    yield _batch_result(batch, spec, schema, rows[r], ids, sc, rk, kept, n[r])
+    yield _batch_result(batch, spec, schema, rows[r], ids, sc, rk, kept)
 
 
 def _collect_items(items: DataFrame, item_col: str, vector: str, rank: int) -> ItemMatrix:
     table = items.select(F.col(item_col).cast("bigint").alias("i"), F.col(vector).alias("v")).toArrow()
     ids = table.column("i").to_numpy().astype(np.int64)
-    rows, mat = _vectors_of(table.column("v"), rank)
+    rows, mat = vectors_of(table.column("v"), rank)
     return _matrix(ids[rows], mat)
 
 
@@ -408,10 +420,9 @@ def top_n_by_dot(
     with_ties: bool = False,
     rank: int | None = None,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    items_per_block: int = 50_000,
-    queries_per_group: int = 20_000,
+    items_per_block: int | None = None,
     prepared: PreparedItems | None = None,
-    scanned: bool = True,
+    dealt_out: bool = False,
 ) -> DataFrame:
     """The ``n`` best items per query row by dot product.
 
@@ -427,9 +438,9 @@ def top_n_by_dot(
     item.  With ``nested``, one row per query with an
     ``ARRAY<STRUCT<out_item, score>>`` best first.  Ties go to the lower id;
     with ``with_ties`` every item scoring at least the n-th best is kept and
-    rank counts strictly higher scores.  Say ``scanned=False`` when ``queries``
-    come out of a join.  Blocked plans require ``keys`` to
-    identify a query row.
+    rank counts strictly higher scores.  Queries in few partitions are dealt out first;
+    say ``dealt_out=True`` when they come out of a join or an aggregate, whose partitions
+    Spark chooses as it runs.
     """
     keys = tuple(keys)
     clash = set(keys) & {out_item, score_col, rank_col, kept_col, nested}
@@ -446,11 +457,11 @@ def top_n_by_dot(
         return queries.sparkSession.createDataFrame([], schema)
     extra = ([n] if isinstance(n, str) else []) + ([exclude] if exclude else [])
     queries = queries.select(*dict.fromkeys([*keys, vector, *extra]))
+    queries = queries if dealt_out else spread(queries)
     if prepared or n_items * spec.rank * 8 <= max_broadcast_bytes:
-        return _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared, scanned)
-    return _blocked_plan(
-        queries, items, spec, schema, item_col, item_vector, n_items, items_per_block, queries_per_group
-    )
+        return _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared)
+    blocks = catalogue_blocks(items, item_col, item_vector, max_broadcast_bytes, items_per_block)
+    return _block_by_block(queries, blocks, spec, n_items)
 
 
 def top_n_for_entries(
@@ -491,7 +502,7 @@ def top_n_for_entries(
         queries = queries.where(F.col(n) >= 1)
     extra = [n] if isinstance(n, str) else []
     queries = queries.select(*dict.fromkeys([*keys, entries, *extra]))
-    return _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared)
+    return _broadcast_plan(spread(queries), items, spec, schema, item_col, item_vector, prepared)
 
 
 def profiles_from_entries(
@@ -550,8 +561,7 @@ def all_pair_scores(
     out_item: str = "other_item_id",
     score_col: str = "score",
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    items_per_block: int = 50_000,
-    queries_per_group: int = 20_000,
+    items_per_block: int | None = None,
 ) -> DataFrame:
     """Every (query, item) dot product: the output is quadratic by definition.
 
@@ -562,104 +572,150 @@ def all_pair_scores(
     n_items, k = _catalogue_stats(items, item_vector)
     spec = TopNSpec(keys, vector, 0, k, item_col=out_item, score_col=score_col, rank_col=None, all_pairs=True)
     schema = _output_schema(queries, spec)
-    queries = queries.select(*dict.fromkeys([*keys, vector]))
+    queries = spread(queries.select(*dict.fromkeys([*keys, vector])))
     if n_items * k * 8 <= max_broadcast_bytes:
         return _broadcast_plan(queries, items, spec, schema, item_col, item_vector)
-    return _blocked_plan(
-        queries, items, spec, schema, item_col, item_vector, n_items, items_per_block, queries_per_group
-    )
+    found = None
+    for block in catalogue_blocks(items, item_col, item_vector, max_broadcast_bytes, items_per_block):
+        part = queries.mapInArrow(_score_all(block.matrix, spec, schema), schema)
+        found = part if found is None else found.unionByName(part)
+    return found
 
 
-def _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared=None, scanned=True):
-    """Score the query side in place against a broadcast item matrix."""
-    spark: SparkSession = queries.sparkSession
-    matrix = prepared.matrix if prepared else spark.sparkContext.broadcast(
-        _collect_items(items, item_col, item_vector, spec.rank)
-    )
+def _score_all(matrix, spec: TopNSpec, schema: T.StructType) -> Callable:
+    """Task that scores its queries against a broadcast item matrix."""
 
     def run(batches):
         mat = matrix.value
         for batch in batches:
-            if batch.num_rows:
-                yield from _score_batch(batch, mat, spec, schema)
+            for part in [batch] if spec.all_pairs else _slices(batch, spec.n, len(mat.ids)):
+                yield from _score_batch(part, mat, spec, schema)
+
+    return run
 
-    return _spread(queries, scanned).mapInArrow(run, schema)
 
+def _broadcast_plan(queries, items, spec, schema, item_col, item_vector, prepared=None):
+    """Score the query side in place against the whole catalogue."""
+    matrix = prepared.matrix if prepared else queries.sparkSession.sparkContext.broadcast(
+        _collect_items(items, item_col, item_vector, spec.rank)
+    )
+    return queries.mapInArrow(_score_all(matrix, spec, schema), schema)
 
-def _spread(queries: DataFrame, scanned: bool = True) -> DataFrame:
+
+def spread(queries: DataFrame) -> DataFrame:
     """Give the query side at least one partition per core.
 
     Each query row costs a pass over the whole catalogue, so a small query
     table stored in one file must not be scored by a single task.  Large
     inputs already have enough partitions and are left untouched (no shuffle).
-    Counting the partitions of a query side that is not a plain scan would run its
-    joins, so such a side is dealt out once instead.
     """
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    if not scanned:
-        return queries.repartition(max(cores, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    if queries.rdd.getNumPartitions() < cores:
-        return queries.repartition(cores)
-    return queries
+    return queries.repartition(cores) if queries.rdd.getNumPartitions() < cores else queries
 
 
-def _blocked_plan(queries, items, spec, schema, item_col, item_vector, n_items, items_per_block, queries_per_group):
-    """Score (query group, item block) pairs in cogroup tasks, then merge."""
-    n_blocks = max(1, math.ceil(n_items / items_per_block))
-    # Enough query groups for both a bounded group size and one task per core.
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_groups = max(1, math.ceil(queries.count() / queries_per_group), math.ceil(cores / n_blocks))
-    # Both sides' group keys must have the same type, or their groups never meet.
-    q = queries.withColumn("_g", F.pmod(F.xxhash64(*spec.keys), F.lit(n_groups)).cast("int")).withColumn(
-        "_b", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    )
-    it = (
-        items.select(F.col(item_col).cast("bigint").alias("_i"), F.col(item_vector).alias("_v"))
-        .withColumn("_b", F.pmod(F.xxhash64("_i"), F.lit(n_blocks)).cast("int"))
-        .withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
-    )
-    q_cols = [c for c in queries.columns]
-    cand_spec = TopNSpec(
-        spec.keys, spec.vector, spec.n, spec.rank, spec.exclude, spec.item_col, spec.score_col,
-        None if spec.all_pairs else "_rank", None, None, spec.with_ties, spec.all_pairs,
-        n_out=None if spec.all_pairs else "_n",
-    )
-    cand_schema = _output_schema(queries, cand_spec)
-
-    arrow_schema = to_arrow_schema(cand_schema)
-
-    def run(group: pa.Table, block: pa.Table) -> pa.Table:
-        # Arrow keeps nullable 64-bit keys exact.
-        parts = []
-        if len(group) and len(block):
-            ids, vectors = block.column("_i").combine_chunks(), block.column("_v").combine_chunks()
-            irows, imat = _vectors_of(vectors, spec.rank)
-            mat = _matrix(ids.to_numpy()[irows], imat)
-            for qbatch in group.select(q_cols).combine_chunks().to_batches():
-                parts += _score_batch(qbatch, mat, cand_spec, cand_schema)
-        return pa.Table.from_batches(parts).cast(arrow_schema) if parts else arrow_schema.empty_table()
-
-    cands = q.groupBy("_g", "_b").cogroup(it.groupBy("_g", "_b")).applyInArrow(run, cand_schema)
-    if spec.all_pairs:
-        return cands
-    limit: Column = F.col("_n")
-    by_key = Window.partitionBy(*spec.keys)
-    if spec.with_ties:
-        ranker = F.rank().over(by_key.orderBy(F.col(spec.score_col).desc()))
-    else:
-        ranker = F.row_number().over(by_key.orderBy(F.col(spec.score_col).desc(), F.col(spec.item_col)))
-    ranked = cands.withColumn("_r", ranker).where(F.col("_r") <= limit)
+# ---------------------------------------------------------------- large catalogues
+
+
+@dataclass(frozen=True)
+class ItemBlock:
+    """A part of a catalogue, broadcast, and the length of the longest vector after it (None after the last)."""
+
+    matrix: object  # a Broadcast of ItemMatrix
+    reach: float | None
+
+
+def catalogue_blocks(
+    items: DataFrame, item_col: str, item_vector: str, max_bytes: int, items_per_block: int | None = None, extra_bytes: int = 0
+) -> Iterator[ItemBlock]:
+    """Cut a catalogue into blocks of about ``max_bytes``, the longest vectors first.
+
+    Only one block at a time passes through the driver.  ``extra_bytes`` is what a task holds for each item beside its
+    vector.  A catalogue that fits is one block and is not sorted.
+    """
+    spark = items.sparkSession
+    count, rank = _catalogue_stats(items, item_vector)
+    blocks = math.ceil(count / (items_per_block or max(1, max_bytes // (8 * rank + extra_bytes + 8))))
+    if blocks == 1:
+        yield ItemBlock(spark.sparkContext.broadcast(_collect_items(items, item_col, item_vector, rank)), None)
+    if blocks <= 1:
+        return
+    length = F.sqrt(F.aggregate(F.col("v"), F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    path = new_run_dir(spark, "catalogue_blocks")
+    rows = items.select(F.col(item_col).cast("long").alias("i"), F.col(item_vector).alias("v")).where(F.size("v") == rank)
+    # Sorted by id as well, so that equal lengths do not share a block whatever their number.
+    rows = rows.withColumn("length", length).repartitionByRange(blocks, F.desc("length"), "i")
+    rows.withColumn("block", F.spark_partition_id()).write.partitionBy("block").parquet(path)
+    stored = spark.read.parquet(path)
+    longest = stored.groupBy("block").agg(F.max("length").alias("length")).orderBy("block").collect()  # a row per block
+    for row, later in zip(longest, [*longest[1:], None]):
+        part = _collect_items(stored.where(F.col("block") == row["block"]), "i", "v", rank)
+        yield ItemBlock(spark.sparkContext.broadcast(part), later and later["length"])
+
+
+def _block_by_block(queries: DataFrame, blocks: Iterator[ItemBlock], spec: TopNSpec, n_items: int) -> DataFrame:
+    """Improve every query's list with one block after the other until no later item can enter it.
+
+    The lists so far are stored after each block, so a lost executor costs no
+    more than its share of one block.
+    """
+    spark = queries.sparkSession
+    open_queries = queries.withColumn("_found", F.array().cast(_FOUND))
+    state = T.StructType([*open_queries.schema.fields, T.StructField("_open", T.BooleanType())])
+    done = spark.createDataFrame([], state)
+    for block in blocks:
+        path = new_run_dir(spark, "top_lists")
+        open_queries.mapInArrow(_improve(block, spec, n_items), state).write.parquet(path)
+        improved = spark.read.schema(state).parquet(path)
+        done = done.unionByName(improved.where("NOT _open"))
+        open_queries = improved.where("_open").drop("_open")
+        if block.reach is None or open_queries.isEmpty():
+            break
+    keys, found = [F.col(k) for k in spec.keys], F.col("_found")
     if spec.nested:
-        return ranked.groupBy(*spec.keys).agg(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("_r", spec.item_col, spec.score_col))),
-                lambda e: F.struct(e[spec.item_col].alias(spec.item_col), e[spec.score_col].alias(spec.score_col)),
-            ).alias(spec.nested)
-        )
-    cols = [*spec.keys, spec.item_col, spec.score_col]
+        entries = F.transform(found, lambda e: F.struct(e["item"].alias(spec.item_col), e["score"].alias(spec.score_col)))
+        return done.where(F.size(found) > 0).select(*keys, entries.alias(spec.nested))
+    rows = done.select(*keys, F.size(found).alias("_kept"), F.explode(found).alias("_e"))
+    columns = [F.col("_e.item").alias(spec.item_col), F.col("_e.score").alias(spec.score_col)]
     if spec.rank_col:
-        cols.append(F.col("_r").cast("int").alias(spec.rank_col))
+        columns.append(F.col("_e.rank").alias(spec.rank_col))
     if spec.kept_col:
-        kept = F.count(F.lit(1)).over(Window.partitionBy(*spec.keys)).cast("int")
-        cols.append(kept.alias(spec.kept_col))
-    return ranked.select(*cols)
+        columns.append(F.col("_kept").alias(spec.kept_col))
+    return rows.select(*keys, *columns)
+
+
+def _improve(block: ItemBlock, spec: TopNSpec, n_items: int) -> Callable:
+    """Task that merges each query's best items of a block into its list and says whether later blocks matter."""
+
+    def run(batches):
+        mat = block.matrix.value
+        for whole in batches:
+            for batch in _slices(whole, spec.n, n_items):
+                rows, vectors, n, self_ids = _query_arrays(batch, spec)
+                if not len(rows):
+                    continue
+                batch = batch.take(pa.array(rows))
+                held = batch.column(batch.schema.get_field_index("_found"))
+                old, own = pc.list_flatten(held), pc.list_parent_indices(held).to_numpy()
+                new = _top_for_rows(vectors, n, mat, self_ids, spec.with_ties)
+                row = np.r_[own, new[0]].astype(np.int64)
+                item, score = (np.r_[old.field(f).to_numpy(), new[k]] for k, f in ((1, "item"), (2, "score")))
+                row, item, score, rank = _rank_with_ties(row, item, score)
+                if not spec.with_ties:
+                    rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
+                keep = rank <= n[row]
+                row, item, score, rank = row[keep], item[keep], score[keep], rank[keep]
+                kept = np.bincount(row, minlength=len(n))
+                ends = np.cumsum(kept)
+                waiting = np.zeros(len(n), bool)
+                if block.reach is not None:
+                    full = kept >= n
+                    # With ties every item from the n-th on scores the same, so the last one holds the limit.
+                    limit = np.where(full, score[np.maximum(ends - 1, 0)] if len(score) else 0.0, -np.inf)
+                    waiting = np.linalg.norm(vectors, axis=1) * block.reach * (1 + _SLACK) >= limit
+                entries = pa.StructArray.from_arrays([pa.array(item), pa.array(score), pa.array(rank.astype(np.int32))], names=["item", "score", "rank"])
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), entries)
+                at = batch.schema.get_field_index("_found")
+                columns = [*batch.columns[:at], lists, *batch.columns[at + 1 :], pa.array(waiting)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "_open"])
+
+    return run

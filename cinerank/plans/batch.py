@@ -23,6 +23,7 @@ from cinerank.operators.split import split_ratings as keyed_split
 from cinerank.operators.split import shift_ratings as shift
 from cinerank.operators.split import held_out_rows, training_rows
 from cinerank.settings import DEFAULT_N, DEFAULT_RANK, TrainSettings, new_run_dir, table_path
+from cinerank.plans import inputs
 from cinerank.sources import exports, model_store, ratings, tables
 
 # Models that a sweep fits at the same time; each leaves much of a cluster idle between its steps.
@@ -63,65 +64,27 @@ RECS_SCHEMA = T.StructType(
 )
 
 
-# ---------------------------------------------------------------- inputs
-
-
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
-
-
-def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ratings.read_feed(spark, table_path(tables_dir, "movie_ratings"))
-
-
-def _usable_ratings(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed ratings the trainer can use (ids within 32 bits)."""
-    return ratings.read_ratings_table(spark, table_path(tables_dir, "movie_ratings"), keep).rows
-
-
-def _rated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows with user, movie and rating present; ids kept as BIGINT."""
-    return _feed(spark, tables_dir).where(
-        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
-    )
-
-
-def _stored_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The stored factor model as (users, items), each ``id, features``."""
-    users = _table(spark, tables_dir, "user_vectors").select(F.col("user_id").alias("id"), "features")
-    items = _table(spark, tables_dir, "item_vectors").select(F.col("movie_id").alias("id"), "features")
-    return users, items
-
-
-def _user_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _table(spark, tables_dir, "user_requests")
-
-
-def _visitor_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _table(spark, tables_dir, "visitor_requests")
-
-
 # ---------------------------------------------------------------- ratings
 
 
 def ingest_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strictly parsed lines of every uploaded file that has no malformed line."""
-    return ratings.ingest_rating_files(_table(spark, tables_dir, "rating_lines")).rows
+    return ratings.ingest_rating_files(inputs.table(spark, tables_dir, "rating_lines")).rows
 
 
 def rejected_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploaded files rejected whole, with their first malformed line."""
-    return ratings.ingest_rating_files(_table(spark, tables_dir, "rating_lines")).rejects
+    return ratings.ingest_rating_files(inputs.table(spark, tables_dir, "rating_lines")).rejects
 
 
 def read_ratings_csv_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every non-empty uploaded line as typed fields, NULL where unparseable."""
-    return ratings.read_rating_lines_lenient(_table(spark, tables_dir, "rating_lines"))
+    return ratings.read_rating_lines_lenient(inputs.table(spark, tables_dir, "rating_lines"))
 
 
 def read_ratings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable feed rows as ``user_id INT, item_id INT, rating DOUBLE``."""
-    return _usable_ratings(spark, tables_dir)
+    return inputs.usable_ratings(spark, tables_dir)
 
 
 def quarantined_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,31 +96,31 @@ def load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings from the configured source; here both are set, so files win."""
     return ratings.load_ratings(
         spark,
-        file_source=_table(spark, tables_dir, "rating_lines"),
+        file_source=inputs.table(spark, tables_dir, "rating_lines"),
         table_source=table_path(tables_dir, "movie_ratings"),
     )
 
 
 def shift_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable ratings centred by 2.5, as implicit training with the shift sees them."""
-    return shift(_usable_ratings(spark, tables_dir), implicit=True, shift=True)
+    return shift(inputs.usable_ratings(spark, tables_dir), implicit=True, shift=True)
 
 
 def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable ratings tagged with a reproducible 80/20 ``is_train`` flag."""
-    tagged = keyed_split(_usable_ratings(spark, tables_dir, keep=("rating_id",)))
+    tagged = keyed_split(inputs.usable_ratings(spark, tables_dir, keep=("rating_id",)))
     return tagged.select("user_id", "item_id", "rating", "is_train")
 
 
 def top_rated_per_user(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Each user's n highest-rated rows, ties to the lower movie id."""
-    rows = _rated_rows(spark, tables_dir).select("user_id", F.col("movie_id").alias("item_id"), "rating")
+    rows = inputs.rated_rows(spark, tables_dir).select("user_id", F.col("movie_id").alias("item_id"), "rating")
     return ranking.top_n_per_group(rows, ["user_id"], [F.col("rating").desc(), F.col("item_id")], n)
 
 
 def top_rated_per_user_with_ties(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Each user's rows rated at least as high as the n-th best row."""
-    rows = _rated_rows(spark, tables_dir).select("user_id", F.col("movie_id").alias("item_id"), "rating")
+    rows = inputs.rated_rows(spark, tables_dir).select("user_id", F.col("movie_id").alias("item_id"), "rating")
     return ranking.top_n_with_ties_per_group(rows, ["user_id"], "rating", n).select(
         "user_id", "item_id", "rating", "rank"
     )
@@ -172,22 +135,22 @@ def _fit_factors(data: DataFrame, settings: TrainSettings) -> DataFrame:
 
 def train_explicit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explicit factor model on all usable ratings, default settings."""
-    return _fit_factors(_usable_ratings(spark, tables_dir), TrainSettings())
+    return _fit_factors(inputs.usable_ratings(spark, tables_dir), TrainSettings())
 
 
 def train_implicit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Implicit-feedback factor model (confidence 1 + 100|r|) on all usable ratings."""
-    return _fit_factors(_usable_ratings(spark, tables_dir), TrainSettings(implicit=True))
+    return _fit_factors(inputs.usable_ratings(spark, tables_dir), TrainSettings(implicit=True))
 
 
 def train_nonnegative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explicit factor model with non-negative factors."""
-    return _fit_factors(_usable_ratings(spark, tables_dir), TrainSettings(nonnegative=True))
+    return _fit_factors(inputs.usable_ratings(spark, tables_dir), TrainSettings(nonnegative=True))
 
 
 def train_implicit_shifted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Implicit model on ratings centred by 2.5 (low ratings act as dislike)."""
-    return _fit_factors(_usable_ratings(spark, tables_dir), TrainSettings(implicit=True, shift=True))
+    return _fit_factors(inputs.usable_ratings(spark, tables_dir), TrainSettings(implicit=True, shift=True))
 
 
 def refresh_model(
@@ -225,25 +188,23 @@ def refresh_model(
     return stored, report, folder
 
 
-def _location(spark: SparkSession, state_dir: str | None, name: str) -> str:
-    """Where a job keeps what later runs find again: below ``state_dir``, or in a fresh folder without one."""
-    return f"{state_dir.rstrip('/')}/{name}" if state_dir else new_run_dir(spark, name)
-
-
 def train_model(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Full refresh: split 80/20, fit rank 10, store the model with its held-out error.
 
     Returns the stored factors.  With a ``state_dir`` the new version replaces the model kept there.
     """
-    location = _location(spark, state_dir, "models")
-    factors, _, _ = refresh_model(spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), location)
+    location = inputs.location(spark, state_dir, "models")
+    factors, _, _ = refresh_model(spark, inputs.usable_ratings(spark, tables_dir, keep=("rating_id",)), location)
     return factors
 
 
-def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the given factor tables as a new model version and read it back."""
-    users, items = _stored_model(spark, tables_dir)
-    folder = model_store.save_model(spark, users, items, new_run_dir(spark, "models"), DEFAULT_RANK)
+def save_model(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Store the given factor tables as a new model version and read it back.
+
+    With a ``state_dir`` the new version replaces the model kept there, once it is complete.
+    """
+    users, items = inputs.stored_model(spark, tables_dir)
+    folder = model_store.save_model(spark, users, items, inputs.location(spark, state_dir, "models"), DEFAULT_RANK)
     return model_store.factors_of(spark.read.parquet(f"{folder}/user"), spark.read.parquet(f"{folder}/item"))
 
 
@@ -262,18 +223,23 @@ def load_or_train_model(
 
     The stored model is the newest one in ``state_dir``, or the tables' own without one.
     """
-    location = _location(spark, state_dir, "models")
+    location = inputs.location(spark, state_dir, "models")
     if not force:
         try:
             if state_dir:
                 users, items, _ = model_store.load_model(spark, location)
-                return model_store.factors_of(users, items)
+                return _wide_ids(model_store.factors_of(users, items))
             return load_model(spark, tables_dir)
         except model_store.ModelUnreadable:
             pass
     factors, _, _ = refresh_model(
-        spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), location, evaluate=False
+        spark, inputs.usable_ratings(spark, tables_dir, keep=("rating_id",)), location, evaluate=False
     )
+    return _wide_ids(factors)
+
+
+def _wide_ids(factors: DataFrame) -> DataFrame:
+    """Factors with BIGINT ids, whether they were trained (INT) or given as tables."""
     return factors.select("side", F.col("id").cast("bigint").alias("id"), "features")
 
 
@@ -285,7 +251,7 @@ def sweep_configurations(
     The split is computed once and persisted; every fit reads it.  Nothing is
     stored, so the served model is untouched.
     """
-    split = keyed_split(_usable_ratings(spark, tables_dir, keep=("rating_id",))).persist()
+    split = keyed_split(inputs.usable_ratings(spark, tables_dir, keep=("rating_id",))).persist()
     train, test = training_rows(split), held_out_rows(split)
 
     def measured(configuration: tuple) -> tuple:
@@ -317,13 +283,13 @@ def serve_after_restart(spark: SparkSession, tables_dir: str, state_dir: str | N
     The first start finds no model, so it trains one on all usable ratings and
     stores it.  The next start loads it by its location alone.
     """
-    location = _location(spark, state_dir, "models")
+    location = inputs.location(spark, state_dir, "models")
     try:
         users, items, _ = model_store.load_model(spark, location)
     except model_store.ModelUnreadable:
-        refresh_model(spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), location, hold_out=False)
+        refresh_model(spark, inputs.usable_ratings(spark, tables_dir, keep=("rating_id",)), location, hold_out=False)
         users, items, _ = model_store.load_model(spark, location)
-    answer, _ = recommend.known_user_requests(_user_requests(spark, tables_dir))
+    answer, _ = recommend.known_user_requests(inputs.table(spark, tables_dir, "user_requests"))
     found = recommend.recommend_for_requests(answer, users, items)
     return found.select("request_id", "user_id", F.col("item_id").cast("bigint").alias("item_id"), "score", "rank")
 
@@ -337,11 +303,11 @@ def refresh_and_recommend(
     ``user_id, item_id, score, rank``.
     """
     _, _, folder = refresh_model(
-        spark, _usable_ratings(spark, tables_dir, keep=("rating_id",)), _location(spark, state_dir, "models"), hold_out=False
+        spark, inputs.usable_ratings(spark, tables_dir, keep=("rating_id",)), inputs.location(spark, state_dir, "models"), hold_out=False
     )
     users, items = spark.read.parquet(f"{folder}/user"), spark.read.parquet(f"{folder}/item")
     flat = recommend.recommend_all_users(users, items, n, nested=None)
-    table = _location(spark, state_dir, "recommendations")
+    table = inputs.location(spark, state_dir, "recommendations")
     tables.write_table(spark, flat.select(F.col("user_id").cast("bigint"), "item_id", "score", "rank"), table)
     return tables.read_table(spark, table)
 
@@ -351,8 +317,8 @@ def refresh_and_recommend(
 
 def predict_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored-model prediction for every rated row with both vectors."""
-    users, items = _stored_model(spark, tables_dir)
-    rows = _rated_rows(spark, tables_dir).select(
+    users, items = inputs.stored_model(spark, tables_dir)
+    rows = inputs.rated_rows(spark, tables_dir).select(
         "rating_id", "user_id", F.col("movie_id").alias("item_id"), "rating"
     )
     return evaluation.predict_pairs(rows, users, items, DEFAULT_RANK)
@@ -377,9 +343,9 @@ def evaluate_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MSE and RMSE of the stored model on the 20% test part of the keyed split."""
-    users, items = _stored_model(spark, tables_dir)
+    users, items = inputs.stored_model(spark, tables_dir)
     rows = keyed_split(
-        _rated_rows(spark, tables_dir).select("rating_id", "user_id", F.col("movie_id").alias("item_id"), "rating")
+        inputs.rated_rows(spark, tables_dir).select("rating_id", "user_id", F.col("movie_id").alias("item_id"), "rating")
     )
     return evaluation.error_metrics(evaluation.predict_pairs(held_out_rows(rows), users, items, DEFAULT_RANK))
 
@@ -390,8 +356,8 @@ def evaluate_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     Finds the users the model serves badly.  Users with a large share of the
     feed are joined and summed apart, so their rows stay spread over the tasks.
     """
-    users, items = _stored_model(spark, tables_dir)
-    rows = _rated_rows(spark, tables_dir).select("user_id", F.col("movie_id").alias("item_id"), "rating")
+    users, items = inputs.stored_model(spark, tables_dir)
+    rows = inputs.rated_rows(spark, tables_dir).select("user_id", F.col("movie_id").alias("item_id"), "rating")
     scored = evaluation.predict_pairs(rows, users, items, DEFAULT_RANK, split_hot_users=True)
     err = F.col("rating") - F.col("prediction")
     return scored.groupBy("user_id").agg(
@@ -403,8 +369,8 @@ def evaluate_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _known_user_recs(spark: SparkSession, tables_dir: str, **scoring) -> DataFrame:
-    users, items = _stored_model(spark, tables_dir)
-    answer, _ = recommend.known_user_requests(_user_requests(spark, tables_dir))
+    users, items = inputs.stored_model(spark, tables_dir)
+    answer, _ = recommend.known_user_requests(inputs.table(spark, tables_dir, "user_requests"))
     return recommend.recommend_for_requests(answer, users, items, **scoring)
 
 
@@ -415,12 +381,12 @@ def recommend_known_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_user_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known-user requests rejected for an n below 1."""
-    return recommend.known_user_requests(_user_requests(spark, tables_dir))[1]
+    return recommend.known_user_requests(inputs.table(spark, tables_dir, "user_requests"))[1]
 
 
 def recommend_known_users_titled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known-user recommendations with title and release year for display."""
-    movies = _table(spark, tables_dir, "movies").select(F.col("movie_id").alias("item_id"), "title", "release_year")
+    movies = inputs.table(spark, tables_dir, "movies").select(F.col("movie_id").alias("item_id"), "title", "release_year")
     return _known_user_recs(spark, tables_dir).join(movies, "item_id", "left").select(
         "request_id", "user_id", "item_id", "score", "rank", "title", "release_year"
     )
@@ -428,7 +394,7 @@ def recommend_known_users_titled(spark: SparkSession, tables_dir: str) -> DataFr
 
 def recommend_all_users(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """Every user's top n, nested one row per user."""
-    users, items = _stored_model(spark, tables_dir)
+    users, items = inputs.stored_model(spark, tables_dir)
     return recommend.recommend_all_users(users, items, n)
 
 
@@ -447,14 +413,14 @@ def lookup_user_recommendations(spark: SparkSession, tables_dir: str, n: int = D
     folder = new_run_dir(spark, "user_lists")
     name = "user_lists_" + folder.rsplit("/", 1)[-1]
     lists = tables.write_bucketed(spark, flatten_recommendations(spark, tables_dir, n), folder, name, "user_id")
-    answer, _ = recommend.known_user_requests(_user_requests(spark, tables_dir))
+    answer, _ = recommend.known_user_requests(inputs.table(spark, tables_dir, "user_requests"))
     return recommend.lookup_recommendations(answer, spark.table(lists))
 
 
 def export_user_recommendations_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each answered known-user request as one JSON array, best first."""
-    users, items = _stored_model(spark, tables_dir)
-    answer, _ = recommend.known_user_requests(_user_requests(spark, tables_dir))
+    users, items = inputs.stored_model(spark, tables_dir)
+    answer, _ = recommend.known_user_requests(inputs.table(spark, tables_dir, "user_requests"))
     nested = recommend.recommend_for_requests(answer, users, items, nested="recs")
     return exports.request_responses(nested, "request_id", "user_id", "recs")
 
@@ -466,7 +432,7 @@ def write_recommendations_table(
 
     With a ``state_dir`` the table is the one kept there, so ``append`` adds to earlier runs' rows.
     """
-    table = _location(spark, state_dir, "recommendations")
+    table = inputs.location(spark, state_dir, "recommendations")
     tables.write_table(spark, _known_user_recs(spark, tables_dir), table, mode)
     return tables.read_table(spark, table, RECS_SCHEMA)
 
@@ -476,7 +442,7 @@ def publish_all_recommendations(spark: SparkSession, tables_dir: str, state_dir:
 
     A visitor's id stands in ``user_id``.  Running the job again gives the same table.
     """
-    table = _location(spark, state_dir, "recommendations")
+    table = inputs.location(spark, state_dir, "recommendations")
     tables.write_table(spark, _known_user_recs(spark, tables_dir), table, "overwrite")
     visitors = recommend_visitors(spark, tables_dir).withColumnRenamed("visitor_id", "user_id")
     tables.write_table(spark, visitors.select(*RECS_SCHEMA.fieldNames()), table, "append")
@@ -500,7 +466,7 @@ def item_vectors_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     is numbered by a window of its own, and a small table of range sizes
     gives every range its offset.
     """
-    items = _table(spark, tables_dir, "item_vectors").select(F.col("movie_id").alias("item_id"), "features")
+    items = inputs.table(spark, tables_dir, "item_vectors").select(F.col("movie_id").alias("item_id"), "features")
     return ordinal_positions(items, "item_id").select("pos", "item_id", "features")
 
 
@@ -526,13 +492,13 @@ def ordinal_positions(df: DataFrame, key: str, ranges: int = 64) -> DataFrame:
 
 def item_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dot product of every ordered pair of item vectors, self-pairs included."""
-    _, items = _stored_model(spark, tables_dir)
+    _, items = inputs.stored_model(spark, tables_dir)
     return recommend.item_affinity(items)
 
 
 def similar_items(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> DataFrame:
     """For each item, the n other items of highest affinity."""
-    _, items = _stored_model(spark, tables_dir)
+    _, items = inputs.stored_model(spark, tables_dir)
     return recommend.similar_items(items, n)
 
 
@@ -541,22 +507,22 @@ def similar_items(spark: SparkSession, tables_dir: str, n: int = DEFAULT_N) -> D
 
 def parse_visitor_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text preferences as one row per listed movie; malformed requests left out."""
-    return preferences.parse_text_preferences(_visitor_requests(spark, tables_dir))[0]
+    return preferences.parse_text_preferences(inputs.table(spark, tables_dir, "visitor_requests"))[0]
 
 
 def zip_visitor_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API array preferences as one row per position; mismatched requests left out."""
-    return preferences.zip_array_preferences(_visitor_requests(spark, tables_dir))[0]
+    return preferences.zip_array_preferences(inputs.table(spark, tables_dir, "visitor_requests"))[0]
 
 
 def reject_visitor_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anonymous requests that cannot be answered, each with one reason."""
-    return preferences.reject_visitor_requests(_visitor_requests(spark, tables_dir))
+    return preferences.reject_visitor_requests(inputs.table(spark, tables_dir, "visitor_requests"))
 
 
 def _aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, items = _stored_model(spark, tables_dir)
-    return preferences.resolved_preferences(_visitor_requests(spark, tables_dir), items, item_col="id")
+    _, items = inputs.stored_model(spark, tables_dir)
+    return preferences.resolved_preferences(inputs.table(spark, tables_dir, "visitor_requests"), items, item_col="id")
 
 
 def align_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -566,20 +532,20 @@ def align_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each readable request's rating-weighted sum of item vectors."""
-    _, items = _stored_model(spark, tables_dir)
-    return recommend.readable_profiles(_visitor_requests(spark, tables_dir), items, DEFAULT_RANK)
+    _, items = inputs.stored_model(spark, tables_dir)
+    return recommend.readable_profiles(inputs.table(spark, tables_dir, "visitor_requests"), items, DEFAULT_RANK)
 
 
 def visitor_item_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every item's score for every profiled anonymous request."""
-    _, items = _stored_model(spark, tables_dir)
+    _, items = inputs.stored_model(spark, tables_dir)
     return recommend.visitor_item_scores(visitor_profiles(spark, tables_dir), items)
 
 
 def _visitor_recs(spark: SparkSession, tables_dir: str, with_ties: bool = False) -> DataFrame:
-    _, items = _stored_model(spark, tables_dir)
+    _, items = inputs.stored_model(spark, tables_dir)
     return recommend.recommend_visitors(
-        _visitor_requests(spark, tables_dir), items, DEFAULT_RANK, with_ties=with_ties
+        inputs.table(spark, tables_dir, "visitor_requests"), items, DEFAULT_RANK, with_ties=with_ties
     )
 
 
@@ -601,6 +567,6 @@ def recommend_visitors_with_ties(spark: SparkSession, tables_dir: str) -> DataFr
 
 def export_visitor_recommendations_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each answered anonymous request as one JSON array, worst first."""
-    _, items = _stored_model(spark, tables_dir)
-    nested = recommend.recommend_visitors(_visitor_requests(spark, tables_dir), items, DEFAULT_RANK, nested="recs")
+    _, items = inputs.stored_model(spark, tables_dir)
+    nested = recommend.recommend_visitors(inputs.table(spark, tables_dir, "visitor_requests"), items, DEFAULT_RANK, nested="recs")
     return exports.request_responses(nested, "request_id", "visitor_id", "recs", worst_first=True)

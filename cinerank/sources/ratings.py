@@ -170,10 +170,11 @@ def ingest_rating_files(lines: DataFrame) -> Split:
         .groupBy("file_name")
         .agg(F.min("line_no").alias("first_bad_line"))
     )
+    first = rejects.limit(MAX_BROADCAST_FILES + 1).collect()
     names = rejects.select("file_name")
-    first = names.limit(MAX_BROADCAST_FILES + 1).collect()
     if len(first) <= MAX_BROADCAST_FILES:
-        names = F.broadcast(lines.sparkSession.createDataFrame(first, names.schema))
+        rejects = lines.sparkSession.createDataFrame(first, rejects.schema)
+        names = F.broadcast(rejects.select("file_name"))
     rows = parsed.join(names, "file_name", "left_anti").select(
         "file_name", "line_no", "user_id", "item_id", "rating"
     )

@@ -9,7 +9,8 @@ across stops and restarts, without anything being deleted.  No
 watermark is used: late rows are never dropped.
 
 The ``stream_*`` functions at the end run a job over a folder of tables
-until it has caught up (``availableNow``) and return the resulting table.
+until it has caught up (``availableNow``) and return the resulting table.  With a
+``state_dir`` a later run goes on where the last one stopped and reads only new files.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cinerank.operators import evaluation, recommend
 from cinerank.operators.preferences import reject_visitor_requests
 from cinerank.operators.scoring import prepare_items
+from cinerank.plans.inputs import location, stored_model
 from cinerank.settings import DEFAULT_RANK, TrainSettings, new_run_dir, table_path
 from cinerank.sources.ratings import FEED_SCHEMA, LINES_SCHEMA, ingest_rating_files, project_feed
+from cinerank.sources.tables import write_bucketed
 
 USER_REQUESTS_SCHEMA = T.StructType(
     [
@@ -59,7 +62,20 @@ INGESTED_SCHEMA = T.StructType(
         T.StructField("created_at", T.TimestampType()),
     ]
 )
-INGESTED_SCHEMA_WITH_BATCH = T.StructType([T.StructField("batch_id", T.LongType()), *INGESTED_SCHEMA.fields])
+# The order in which a user's ratings of a movie were made; the last one is current.
+MADE_IN_ORDER = ("made_at", "received_at", "rating_id")
+CURRENT_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.IntegerType()),
+        T.StructField("item_id", T.IntegerType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("rating_id", T.LongType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+# Micro-batches after which the current ratings are written out as one table again.
+COMPACT_EVERY = 16
 RETRAIN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -145,6 +161,15 @@ def run_to_end(
     return query
 
 
+def users_by_key(spark: SparkSession, users: DataFrame) -> DataFrame:
+    """The user vectors as a table bucketed by ``id``, written once for a run.
+
+    Micro-batches join it bucket by bucket, so they shuffle their own rows and never the user table.
+    """
+    folder = new_run_dir(spark, "user_vectors_by_key")
+    return spark.table(write_bucketed(spark, users, folder, "user_vectors_" + folder.rsplit("/", 1)[-1], "id"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -194,7 +219,7 @@ def evaluate_stream(
         F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
     )
     rows = feed.select("user_id", F.col("movie_id").alias("item_id"), "rating")
-    scored = evaluation.predict_pairs(rows, users, items, rank)
+    scored = evaluation.predict_pairs(rows, users_by_key(spark, users), items, rank)
     err = F.col("rating") - F.col("prediction")
     running = scored.agg(F.count(F.lit(1)).alias("scored"), F.sum(err * err).alias("sse"))
 
@@ -217,9 +242,9 @@ def recommend_user_stream(
 ) -> StreamingQuery:
     """Answer arriving known-user requests, each exactly once.
 
-    The catalogue is checked and broadcast once for the whole run.
+    The catalogue is checked and broadcast once for the whole run, and the user vectors are kept by key.
     """
-    prepared = prepare_items(items, item_col="id")
+    prepared, users = prepare_items(items, item_col="id"), users_by_key(spark, users)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         answer, rejects = recommend.known_user_requests(batch)
@@ -276,11 +301,10 @@ def retrain_stream(
     progress_table = f"{log_table.rstrip('/')}_progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        usable = project_feed(batch, keep=("rating_id", "created_at")).rows
-        write_batch(usable.select(*INGESTED_SCHEMA.fieldNames()), ratings_table, batch_id)
-        arrived = read_batches(spark, ratings_table, INGESTED_SCHEMA_WITH_BATCH).where(
-            F.col("batch_id") == batch_id
-        ).count()
+        usable, seen = project_feed(batch, keep=("rating_id", "created_at")).rows, Observation()
+        counted = usable.select(*INGESTED_SCHEMA.fieldNames()).observe(seen, F.count("*").alias("rows"))
+        write_batch(counted, ratings_table, batch_id)
+        arrived = seen.get["rows"]
         progress = read_batches(spark, progress_table, PROGRESS_SCHEMA)
         before = progress.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).first()
         pending = (before["pending"] if before else 0) + arrived
@@ -298,25 +322,61 @@ def retrain_stream(
     return run_to_end(read_stream(spark, source, FEED_SCHEMA, max_files), handle, checkpoint)
 
 
-# ---------------------------------------------------------------- runs over a folder of tables
+def latest_made(rows: DataFrame) -> DataFrame:
+    """The rating of each user and item that was made last; ``rows`` and result as in ``CURRENT_SCHEMA``.
+
+    A rating without ``created_at`` counts as made when it was received.
+    """
+    made = rows.withColumn("made_at", F.coalesce("created_at", "received_at"))
+    newest = F.max(F.struct(*MADE_IN_ORDER, "rating", "created_at")).alias("last")
+    return made.groupBy("user_id", "item_id").agg(newest).select("user_id", "item_id", *[f"last.{c}" for c in CURRENT_SCHEMA.fieldNames()[2:]])
+
+
+def current_ratings(spark: SparkSession, table: str) -> DataFrame:
+    """The table that :func:`track_current_ratings` keeps: its last compacted state and the batches since."""
+    numbered = T.StructType([T.StructField("batch_id", T.LongType()), *CURRENT_SCHEMA.fields])
+    compacted = read_batches(spark, f"{table}_compacted", numbered)
+    last = compacted.agg(F.max("batch_id")).first()[0]
+    changes = read_batches(spark, table, numbered)
+    if last is not None:
+        changes = changes.where(F.col("batch_id") > last).unionByName(compacted.where(F.col("batch_id") == last))
+    return latest_made(changes)
+
+
+def track_current_ratings(
+    spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, max_files: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Keep each user's current rating of each movie as the feed arrives; unusable rows go to ``quarantine``.
+
+    A micro-batch adds only its own latest ratings.  Which one is current is decided by when they were made, so
+    late and repeated rows do no harm and the way the feed is cut makes no difference.  Every
+    ``compact_every`` batches the table is written out whole, which bounds what a reader has to merge.
+    """
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        usable = project_feed(batch, keep=("rating_id", "created_at", "received_at"))
+        write_batch(latest_made(usable.rows), table, batch_id)
+        write_batch(usable.rejects, quarantine, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            write_batch(current_ratings(spark, table), f"{table}_compacted", batch_id)
+
+    return run_to_end(read_stream(spark, source, FEED_SCHEMA, max_files), handle, checkpoint)
 
-def _models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    users = spark.read.parquet(table_path(tables_dir, "user_vectors")).select(F.col("user_id").alias("id"), "features")
-    items = spark.read.parquet(table_path(tables_dir, "item_vectors")).select(F.col("movie_id").alias("id"), "features")
-    return users, items
+
+# ---------------------------------------------------------------- runs over a folder of tables
 
 
-def stream_ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_ratings(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The ratings table after streaming the whole feed in."""
-    run = new_run_dir(spark, "stream_ingest_ratings")
+    run = location(spark, state_dir, "stream_ingest_ratings")
     ingest_ratings(spark, table_path(tables_dir, "movie_ratings"), f"{run}/ratings", f"{run}/quarantine", f"{run}/checkpoint")
     return read_batches(spark, f"{run}/ratings", INGESTED_SCHEMA)
 
 
-def stream_ingest_rating_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_rating_files(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Accepted lines after streaming every uploaded file in."""
-    run = new_run_dir(spark, "stream_ingest_rating_files")
+    run = location(spark, state_dir, "stream_ingest_rating_files")
     ingest_rating_file_stream(
         spark, table_path(tables_dir, "rating_lines"), f"{run}/ratings", f"{run}/rejected", f"{run}/checkpoint"
     )
@@ -332,10 +392,18 @@ def stream_ingest_rating_files(spark: SparkSession, tables_dir: str) -> DataFram
     return read_batches(spark, f"{run}/ratings", schema)
 
 
-def stream_evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_current_ratings(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each user's current rating of each movie after streaming the feed in."""
+    run = location(spark, state_dir, "stream_current_ratings")
+    source = table_path(tables_dir, "movie_ratings")
+    track_current_ratings(spark, source, f"{run}/current", f"{run}/quarantine", f"{run}/checkpoint")
+    return current_ratings(spark, f"{run}/current").drop("received_at")
+
+
+def stream_evaluate_model(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Model error over the whole feed, accumulated by a streaming aggregate."""
-    run = new_run_dir(spark, "stream_evaluate_model")
-    users, items = _models(spark, tables_dir)
+    run = location(spark, state_dir, "stream_evaluate_model")
+    users, items = stored_model(spark, tables_dir)
     evaluate_stream(spark, table_path(tables_dir, "movie_ratings"), users, items, DEFAULT_RANK,
                     f"{run}/totals", f"{run}/checkpoint")
     totals = latest_totals(spark, f"{run}/totals")
@@ -343,10 +411,10 @@ def stream_evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.select(F.col("scored").cast("bigint"), mse.alias("mse")).withColumn("rmse", F.sqrt("mse"))
 
 
-def stream_recommend_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_recommend_users(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Answers to every known-user request of the log, streamed in."""
-    run = new_run_dir(spark, "stream_recommend_users")
-    users, items = _models(spark, tables_dir)
+    run = location(spark, state_dir, "stream_recommend_users")
+    users, items = stored_model(spark, tables_dir)
     recommend_user_stream(spark, table_path(tables_dir, "user_requests"), users, items,
                           f"{run}/recommendations", f"{run}/rejected", f"{run}/checkpoint")
     schema = T.StructType(
@@ -361,10 +429,10 @@ def stream_recommend_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{run}/recommendations", schema)
 
 
-def stream_recommend_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_recommend_visitors(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Answers to every anonymous request of the log, streamed in."""
-    run = new_run_dir(spark, "stream_recommend_visitors")
-    _, items = _models(spark, tables_dir)
+    run = location(spark, state_dir, "stream_recommend_visitors")
+    _, items = stored_model(spark, tables_dir)
     recommend_visitor_stream(spark, table_path(tables_dir, "visitor_requests"), items, DEFAULT_RANK,
                              f"{run}/recommendations", f"{run}/rejected", f"{run}/checkpoint")
     schema = T.StructType(
@@ -380,9 +448,11 @@ def stream_recommend_visitors(spark: SparkSession, tables_dir: str) -> DataFrame
     return read_batches(spark, f"{run}/recommendations", schema)
 
 
-def stream_retrain_on_new_ratings(spark: SparkSession, tables_dir: str, min_new_ratings: int = 10_000) -> DataFrame:
+def stream_retrain_on_new_ratings(
+    spark: SparkSession, tables_dir: str, min_new_ratings: int = 10_000, state_dir: str | None = None
+) -> DataFrame:
     """The retrain log after streaming the feed: one row per model refresh."""
-    run = new_run_dir(spark, "stream_retrain_on_new_ratings")
+    run = location(spark, state_dir, "stream_retrain_on_new_ratings")
     retrain_stream(spark, table_path(tables_dir, "movie_ratings"), f"{run}/ratings", f"{run}/models",
                    f"{run}/retrains", f"{run}/checkpoint", min_new_ratings)
     return read_batches(spark, f"{run}/retrains", RETRAIN_LOG_SCHEMA)

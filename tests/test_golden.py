@@ -12,7 +12,7 @@ ITEMS = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0]), (5, [2.0, 0.5]),
          (8, [-1.0, 0.5]), (13, [0.5, 2.0]), (21, [1.0, 1.0])]
 PLANS = {
     "broadcast": {},
-    "blocked": {"max_broadcast_bytes": 0, "items_per_block": 2, "queries_per_group": 1},
+    "blocked": {"max_broadcast_bytes": 0, "items_per_block": 2},
 }
 VISITOR_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cinerank.operators import scoring
 from cinerank.operators.scoring import all_pair_scores, prepare_items, top_n_by_dot
 from cinerank.plans.batch import ordinal_positions
 
-BLOCKED = {"max_broadcast_bytes": 0, "items_per_block": 37, "queries_per_group": 50}
+BLOCKED = {"max_broadcast_bytes": 0, "items_per_block": 37}
 
 
 @pytest.fixture(scope="module")
@@ -94,12 +96,36 @@ def test_hot_group_ranking_on_feed_rows(spark, sf001):
 
     from cinerank.operators.joins import hot_keys
     from cinerank.operators.ranking import top_n_with_ties_per_group
-    from cinerank.plans import batch
+    from cinerank.plans import inputs
 
-    rows = batch._rated_rows(spark, sf001).select("user_id", F.col("movie_id").alias("item_id"), "rating")
+    rows = inputs.rated_rows(spark, sf001).select("user_id", F.col("movie_id").alias("item_id"), "rating")
     assert len(hot_keys(rows, "user_id", max_hot_keys=1000, min_rows=150)) > 0
     split = top_n_with_ties_per_group(rows, ["user_id"], "rating", 6, max_hot_keys=1000, min_rows=150)
     plain = rows.withColumn("rank", F.rank().over(Window.partitionBy("user_id").orderBy(F.desc("rating")))).where(
         "rank <= 6"
     )
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_blocks_out_of_reach_are_not_scored(spark, monkeypatch):
+    scored = []
+    blocks = scoring.catalogue_blocks
+    monkeypatch.setattr(scoring, "catalogue_blocks", lambda *a, **k: (scored.append(b) or b for b in blocks(*a, **k)))
+    # Vectors shrink with the id; the 200 longest but one point away from the query.
+    items = spark.createDataFrame([(i, [(-1.0) ** (i > 0) * 1000.0 / (i + 1), 1.0 / (i + 1)]) for i in range(2_000)], "item_id long, features array<float>")
+    queries = spark.createDataFrame([(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.0, 0.0]), (4, None)], "q long, features array<float>")
+    for ties in (False, True):
+        expected = rows(top_n_by_dot(queries.where("q = 2"), items, keys=["q"], n=3, with_ties=ties))
+        scored.clear()
+        found = top_n_by_dot(queries.where("q = 2"), items, keys=["q"], n=3, with_ties=ties, max_broadcast_bytes=0, items_per_block=100)
+        assert rows(found) == expected and 1 <= len(scored) <= 3
+        whole = top_n_by_dot(queries, items, keys=["q"], n=3, with_ties=ties, max_broadcast_bytes=0, items_per_block=300)
+        assert rows(whole) == rows(top_n_by_dot(queries, items, keys=["q"], n=3, with_ties=ties))
+
+
+def test_results_leave_a_task_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(scoring, "_OUTPUT_CELLS", 100)
+    batch = pa.RecordBatch.from_pydict({"n": pa.array([10] * 25 + [None, 10**6, 3], pa.int32())})
+    parts = list(scoring._slices(batch, "n", 500))
+    assert sum(map(len, parts)) == len(batch) and max(len(part) for part in parts) <= 11
+    assert [len(part) for part in scoring._slices(batch, 50, 500)] == [1] + [2] * 13 + [1]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cinerank.operators import evaluation
-from cinerank.plans import batch
+from cinerank.operators import evaluation, recommend
+from cinerank.plans import batch, inputs
 from cinerank.settings import table_path
 from cinerank.streaming import jobs
+from oracle import reference_sql, same_rows
 
 
 def _land(df, source, name):
@@ -31,7 +32,7 @@ def test_ingest_resumes_after_restart(spark, odd, tmp_path):
     jobs.ingest_ratings(spark, str(source), out, bad, ck)
     cols = ["rating_id", "user_id", "item_id", "rating"]
     got = jobs.read_batches(spark, out, jobs.INGESTED_SCHEMA).select(cols)
-    expected = batch._usable_ratings(spark, odd, keep=("rating_id",)).select(cols)
+    expected = inputs.usable_ratings(spark, odd, keep=("rating_id",)).select(cols)
     assert 0 < first < got.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     quarantined = jobs.read_batches(spark, bad, batch.quarantined_ratings(spark, odd).schema)
@@ -101,3 +102,53 @@ def test_retrain_happens_once_enough_ratings_arrived(spark, data_root, tmp_path)
     assert log[0].new_ratings == total
     users, items, rank = model_store.load_model(spark, args["model_location"])
     assert rank == 10 and users.count() > 0 and items.count() > 0
+
+
+def test_runs_go_on_where_the_last_one_stopped(spark, odd, tmp_path):
+    """Half of each input arrives after the first run; both halves together give what the batch jobs give."""
+    tables, state = tmp_path / "tables", tmp_path / "state"
+    tables.mkdir()
+    for name in ("user_vectors", "item_vectors"):
+        spark.read.parquet(table_path(odd, name)).write.parquet(str(tables / f"{name}.parquet"))
+    inputs_of = {
+        "movie_ratings": ("rating_id", [jobs.stream_ingest_ratings, jobs.stream_current_ratings, jobs.stream_evaluate_model]),
+        "rating_lines": ("length(file_name)", [jobs.stream_ingest_rating_files]),
+        "user_requests": ("request_id", [jobs.stream_recommend_users]),
+        "visitor_requests": ("request_id", [jobs.stream_recommend_visitors]),
+    }
+    for half in (0, 1):
+        for table, (key, found) in inputs_of.items():
+            _land(spark.read.parquet(table_path(odd, table)).where(f"{key} % 2 = {half}"), tables / f"{table}.parquet", f"{table}-{half}")
+            for job in found:
+                got = job(spark, str(tables), state_dir=str(state))
+                if half:
+                    ok, detail = same_rows(got, reference_sql(job.__name__), odd)
+                    assert ok, (job.__name__, detail)
+
+
+def test_current_ratings_do_not_depend_on_how_the_feed_is_cut(spark, odd, tmp_path):
+    feed = spark.read.parquet(table_path(odd, "movie_ratings"))
+    for k in range(5):
+        _land(feed.where(f"rating_id % 5 = {4 - k}").coalesce(1), tmp_path / "feed", f"part{k}")
+    where = [str(tmp_path / name) for name in ("current", "quarantine", "checkpoint")]
+    jobs.track_current_ratings(spark, str(tmp_path / "feed"), *where, max_files=1, compact_every=2)
+    compacted = jobs.read_batches(spark, f"{where[0]}_compacted", jobs.CURRENT_SCHEMA)
+    assert compacted.count() > 0
+    ok, detail = same_rows(jobs.current_ratings(spark, where[0]).drop("received_at"), reference_sql("stream_current_ratings"), odd)
+    assert ok, detail
+
+
+def test_micro_batches_do_not_shuffle_the_user_table(spark, odd):
+    users, items = inputs.stored_model(spark, odd)
+    requests = spark.read.parquet(table_path(odd, "user_requests"))
+    answer, _ = recommend.known_user_requests(requests)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffles = [
+            recommend.recommend_for_requests(answer, table, items)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+            for table in (users, jobs.users_by_key(spark, users))
+        ]
+        assert shuffles == [2, 1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

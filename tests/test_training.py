@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cinerank.functions.vectors import dot
 from cinerank.operators import evaluation, training
 from cinerank.operators.split import split_ratings, held_out_rows, training_rows
-from cinerank.plans import batch
+from cinerank.plans import batch, inputs
+from cinerank.sources import model_store
 from cinerank.settings import TrainSettings
 
 
@@ -92,7 +93,7 @@ def test_same_seed_same_predictions(spark, data_root):
 
 
 def test_planted_low_rank_ratings_are_recovered(spark, sf001):
-    rows = batch._usable_ratings(spark, sf001, keep=("rating_id",)).dropDuplicates(["user_id", "item_id"])
+    rows = inputs.usable_ratings(spark, sf001, keep=("rating_id",)).dropDuplicates(["user_id", "item_id"])
     planted = rows.withColumn(
         "rating",
         ((1 + F.col("user_id") % 3) * (1 + F.col("item_id") % 4) + (1 + F.col("user_id") % 4) * (1 + F.col("item_id") % 5))
@@ -157,8 +158,36 @@ def test_native_and_factor_table_scoring_agree(spark, data_root):
 
 
 def test_refresh_stores_report_with_the_model(spark, data_root, tmp_path):
-    rows = batch._usable_ratings(spark, f"{data_root}/sf0.001", keep=("rating_id",))
+    rows = inputs.usable_ratings(spark, f"{data_root}/sf0.001", keep=("rating_id",))
     _, report, folder = batch.refresh_model(spark, rows, str(tmp_path / "models"))
     stored = spark.read.json(f"{folder}/report").first()
     assert stored.scored == report.first().scored > 0
     assert stored.rmse == pytest.approx(math.sqrt(stored.mse))
+
+
+def test_full_grid_reports_every_configuration_once(spark, data_root, monkeypatch):
+    assert len(batch.FULL_SWEEP) == len(set(batch.FULL_SWEEP)) == 28
+    few = ((False, False, True, 3, 2), (True, False, False, 3, 2), (True, True, True, 2, 2))
+    monkeypatch.setattr(batch, "FULL_SWEEP", few)
+    report = batch.sweep_grid(spark, f"{data_root}/sf0.001").collect()
+    assert {tuple(r)[:5] for r in report} == set(few) and len(report) == 3
+    assert all(abs(r.rmse**2 - r.mse) < 1e-9 for r in report)
+    assert min(r.rmse for r in report if r.implicit) > max(r.rmse for r in report if not r.implicit)
+
+
+def test_jobs_find_their_state_again(spark, data_root, tmp_path):
+    folder, state = f"{data_root}/sf0.001", str(tmp_path)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    first = rows(batch.serve_after_restart(spark, folder, state))
+    trained = model_store.latest_version(spark, f"{state}/models")
+    assert first and rows(batch.serve_after_restart(spark, folder, state)) == first
+    assert model_store.latest_version(spark, f"{state}/models") == trained
+    found = batch.load_or_train_model(spark, folder, state_dir=state)
+    assert found.schema["id"].dataType.simpleString() == "bigint" and found.count() > 0
+    saved = batch.save_model(spark, folder, state)
+    assert model_store.latest_version(spark, f"{state}/models") != trained
+    assert rows(batch.load_or_train_model(spark, folder, state_dir=state)) == rows(saved)
+    published = rows(batch.publish_all_recommendations(spark, folder, state))
+    assert rows(batch.publish_all_recommendations(spark, folder, state)) == published
+    answers = batch.recommend_known_users(spark, folder).count() + batch.recommend_visitors(spark, folder).count()
+    assert len(published) == answers
