@@ -1,10 +1,10 @@
 """Removing passages that repeat within or across documents.
 
 A line ends at a line break or after a sentence, so a passage is found however
-it is wrapped.  Long lines are cut further, at words that the text itself decides: at words with
-certain first letters, and where more than ``CUT_WORDS`` words still stand together, before the one with the smallest
-hash of every so many.  So equal passages are cut alike wherever they stand, and a passage of 50 words
-holds three whole lines.
+it is wrapped.  Lines are cut further at words that the text itself decides: at words with
+certain first letters, and where more than ``LONG_BYTES`` still stand together, before the one with the smallest
+hash of every ``CUT_WORDS`` in a row.  So equal passages are cut alike wherever they stand, and a passage of 50 words
+of ordinary length holds three whole lines.
 
 Three consecutive lines form a window.  A window found before, in an earlier
 document or earlier in the same one, is a repeat; the lines that repeats cover are
@@ -26,14 +26,14 @@ from cinerank.llm.stored import stored
 
 WINDOW_LINES = 3
 PASSAGE_WORDS = 20
+LONG_BYTES = 64
 CUT_WORDS = 12
-# What a line ends with.
-LINE_ENDS = ("\n", ". ", "! ", "? ")
-WIDE_ENDS = ("。", "！", "？")
-# First letters of words that begin a new line, and of those that do so in lines that are still long.
-FIRST_LETTERS, MORE_LETTERS = "bcis", "dhln"
-# Stands between lines while they are split; no character has this code.
-MARK = "\uFFFF"
+# A new line begins after a line break or a sentence and before words with these first letters.
+LINE_START = r"(?<=[ \n])(?:(?=[bcis])|(?<=\n|[.!?] )(?!\n))"
+# In lines that are still long, so do words with these.
+MORE_STARTS = r"(?<= )(?=[dhln])"
+# What a line of the text, rather than a part of one, ends with.
+LINE_ENDS = ("\n", ". ", "! ", "? ", "。", "！", "？")
 # A word ends with a space or a line break; in scripts without spaces every character is one.
 WORD_END = r"(?<=[ \n\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF])"
 # Bits that hold a word's place beside its hash.
@@ -66,43 +66,14 @@ def _cut(line: Column) -> Column:
     return _let(F.split(line, WORD_END), pieces)
 
 
-def _split_before(text: Column, letters: str) -> Column:
-    """Split a marked text before words with these first letters; plain replacements cost far less than a pattern."""
-    for letter in letters:
-        text = F.replace(text, F.lit(" " + letter), F.lit(f" {MARK}{letter}"))
-    return F.split(text, MARK)
-
-
-def _unspaced(text: Column) -> Column:
-    """Whether a text is written without spaces; such scripts take three bytes for a character."""
-    return F.octet_length(text) > 2 * F.length(text)
-
-
-def _count_words(text: Column) -> Column:
-    """About how many words a text holds: its spaces, or its characters in scripts without them."""
-    return F.when(_unspaced(text), F.length(text)).otherwise(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))))
-
-
-def _mark(text: Column, ends: tuple[str, ...]) -> Column:
-    """The text with a mark after each of these ends."""
-    return reduce(lambda marked, end: F.replace(marked, F.lit(end), F.lit(end + MARK)), ends, text)
-
-
 def _lines(text: Column) -> Column:
     """The text cut into lines; white space between them stays, so that joined they are the text."""
-    marked = _mark(text, LINE_ENDS)
-    marked = F.when(_unspaced(text), _mark(marked, WIDE_ENDS)).otherwise(marked)
-    marked = F.replace(marked, F.lit(MARK + "\n"), F.lit("\n"))  # an empty line belongs to the one before
-
-    def cut(line: Column, smaller: Callable[[Column], Column]) -> Column:
-        is_long = (F.octet_length(line) > 2 * CUT_WORDS) & (_count_words(line) > CUT_WORDS)
-        return F.when(is_long, smaller(line)).otherwise(F.array(line))
 
-    def again(line: Column) -> Column:
-        return F.flatten(F.transform(_split_before(line, MORE_LETTERS), lambda part: cut(part, _cut)))
+    def split(part: Column, pattern: str, smaller: Callable[[Column], Column]) -> Column:
+        cut = lambda line: F.when(F.octet_length(line) > LONG_BYTES, smaller(line)).otherwise(F.array(line))
+        return F.flatten(F.transform(F.split(part, pattern), cut))
 
-    lines = F.flatten(F.transform(_split_before(marked, FIRST_LETTERS), lambda line: cut(line, again)))
-    return F.when(F.contains(text, F.lit(MARK)), _cut(text)).otherwise(lines)
+    return split(text, LINE_START, lambda line: split(line, MORE_STARTS, _cut))
 
 
 def _windows(docs: DataFrame) -> DataFrame:
@@ -137,7 +108,13 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
 
 def _ends_line(line: Column) -> Column:
-    return reduce(or_, (F.endswith(line, F.lit(end)) for end in LINE_ENDS + WIDE_ENDS))
+    return reduce(or_, (F.endswith(line, F.lit(end)) for end in LINE_ENDS))
+
+
+def _count_words(text: Column) -> Column:
+    """About how many words a text holds: its spaces, or its characters in scripts without them, which take three bytes each."""
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+    return F.when(F.octet_length(text) > 2 * F.length(text), F.length(text)).otherwise(spaces)
 
 
 def _is_passage(lines: Column, found: Column) -> Column:

@@ -67,14 +67,12 @@ def test_scripts_without_spaces(documents):
     assert shared in got[1] and len(got[2]) < 44 + 30 + 26
 
 
-def test_clashing_columns_and_marks(spark, odd_documents, no_documents):
+def test_clashing_columns(odd_documents, no_documents):
     names = ["own", "id", "lines", "ranges", "passages", "doc_id_", "Text_"]
-    mark = line_dedup.MARK
     docs = odd_documents.select("*", *[F.lit(name).alias(name) for name in names])
-    docs = docs.unionByName(docs.where("doc_id = 5").withColumn("doc_id", F.lit(50).cast("long")).withColumn("text", F.concat(F.lit(f"a{mark}b {mark}"), "text")))
     out = line_dedup.remove_repeats(docs)
     assert out.columns == docs.columns
     got = {r.doc_id: r for r in out.collect()}
-    assert len(got) == 9 and all(r[name] == name for r in got.values() for name in names)
-    assert got[6].text == "" and got[5].text and got[1].text is None and got[50].text.startswith(f"a{mark}b {mark}")
+    assert len(got) == 8 and all(r[name] == name for r in got.values() for name in names)
+    assert got[6].text == "" and got[5].text and got[1].text is None
     assert line_dedup.remove_repeats(no_documents).count() == 0
