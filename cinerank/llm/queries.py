@@ -94,7 +94,8 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sums = [crc32(ids.values.to_numpy().astype("<u4")) for ids in batch.column(3)]
+        ids, ends = batch.column(3).flatten().to_numpy().astype("<i4", copy=False), np.cumsum(batch.column(2).to_numpy())
+        sums = [crc32(ids[start:end]) for start, end in zip([0, *ends], ends)]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:3], pa.array(np.array(sums, np.int64))], names=["doc_id", "start", "n_tokens", "ids_crc32"]
         )
