@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, over to the smallest node it knows
     (large-star and small-star).  The links turn into stars around the smallest
     nodes after about log(n) turns.  Nodes' minima are combined before the
-    shuffle, and a node with very many links is split by adaptive joins.
+    shuffle; the links of one node still meet in one task.
 
     Returns ``node`` and ``component``, one row per node that has a link to
     another node.  Links with a null end and links of a node to itself are ignored.
