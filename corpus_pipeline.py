@@ -1,7 +1,9 @@
 """Turns a table of documents into packed training sequences, stage by stage.
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on all that the stage
-before it kept.  All but the last return the columns of ``documents``.
+before it kept.  All but the last return the columns of ``documents``.  No stage fails on
+null or empty texts: the classifier judges them as empty, line dedup leaves them alone,
+they count as near duplicates of each other, so one of them stays, and it is packed as its end mark.
 """
 
 from __future__ import annotations
