@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.llm import simhash
-from cinerank.llm.components import connected_components
+from cinerank.llm.components import beside_least, connected_components
 
 
 def groups(prints, max_bits):
@@ -43,6 +44,29 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{i: 10 for i in range(10, 61)}, 3: 3, 4: 3}
 
 
+def test_links_of_a_hot_node_are_split(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
+    }
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        links = spark.range(400_000).selectExpr("IF(id % 4 > 0, 5, id) AS u", "id + 1 AS v").repartition(16)
+        found = beside_least(links).groupBy("least").count()
+        assert {r.least: r["count"] for r in found.where("least = 2").collect()} == {2: 300_000}
+        joined = beside_least(links)
+        joined.write.format("noop").mode("overwrite").save()
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        star = links.where("u = 5").select(F.col("u").alias("a"), F.col("v").alias("b"))
+        assert connected_components(star).select("component").distinct().collect() == [(2,)]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_odd_rows(odd_documents, no_documents):
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(odd_documents).collect()}
     assert got[1] == got[2] == got[3] == (0, 1)
