@@ -18,6 +18,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,10 @@ from cinerank.llm.text import folded_words
 
 # Lengths, in bytes, of the word beginnings that are features beside the word itself.
 PREFIXES = (4, 5, 6)
-# A sequence is this many consecutive words; longer texts are cut into several.
+# The chain is worked out for pieces of this many words at once; messages pass from piece to piece.
 SEQUENCE = 64
-# The model is fitted on at most so many labelled documents.
-SAMPLE_TOXIC, SAMPLE_CLEAN = 1_000, 3_000
+# The model is fitted on at most so many labelled documents, and on a passage of at most so many characters of each.
+SAMPLE_TOXIC, SAMPLE_CLEAN, SAMPLE_CHARS = 1_000, 3_000, 50_000
 MIN_EVIDENCE, MIN_SHARE = 15.0, 0.8
 STEPS, RATE, PENALTY = 120, 0.2, 1e-3
 TOXIC_FROM = 0.3
@@ -81,26 +82,55 @@ class _Remembered(dict):
         return weight
 
 
-def forward_backward(seen: np.ndarray, live: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    seen: np.ndarray, live: np.ndarray, move: np.ndarray, before: np.ndarray | None = None, after: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Messages from the words before and after each place, for many sequences at once.
 
     ``seen`` (factor of state 1) and ``live`` have a row per place and a column
     per sequence; places after a sequence's end are not live.  ``move`` holds
-    the factors of the transitions.  Each message is scaled to sum to 1.
+    the factors of the transitions.  ``before`` and ``after`` (a row per state) are the messages
+    that reach a sequence's first and last word from outside.  Each message is scaled to sum to 1.
     """
     size, many = seen.shape
-    ahead, back = np.empty((size, 2, many)), np.full((size, 2, many), 0.5)
-    state = np.ones((2, many))
+    after = np.full((2, many), 0.5) if after is None else after
+    ahead, back = np.empty((size, 2, many)), np.tile(after, (size, 1, 1))
+    state = np.ones((2, many)) if before is None else before.copy()
     for t in range(size):
         state = move.T @ state if t else state
         state[1] *= seen[t]
         ahead[t] = state = state / state.sum(axis=0)
     for t in range(size - 2, -1, -1):
         state = move @ np.stack([back[t + 1, 0], back[t + 1, 1] * seen[t + 1]])
-        back[t] = np.where(live[t + 1], state / state.sum(axis=0), 0.5)
+        back[t] = np.where(live[t + 1], state / state.sum(axis=0), after)
     return ahead, back
 
 
+def outside_messages(seen: np.ndarray, live: np.ndarray, move: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Messages that reach each piece of a text from the pieces before and after it.
+
+    ``pieces`` says how many columns of ``seen`` each text takes.  A piece acts on
+    messages as a 2 x 2 matrix, so a text's pieces are passed in one step each.
+    """
+    many = seen.shape[1]
+    whole = np.zeros((many, 2, 2))
+    whole[:, 0, 0], whole[:, 1, 1] = 1.0, seen[0]
+    for t in range(1, len(seen)):
+        step = whole @ move
+        step[:, :, 1] *= seen[t][:, None]
+        whole = np.where(live[t][:, None, None], step / step.sum(axis=(1, 2), keepdims=True), whole)
+    before, after = np.ones((many, 2)), np.full((many, 2), 0.5)
+    first = np.cumsum(pieces) - pieces
+    for k in range(1, pieces.max(initial=0)):
+        # The k-th piece from the front of every text that has one, and the k-th from its end.
+        at, end = (first + k)[pieces > k], (first + pieces - 1 - k)[pieces > k]
+        state = np.einsum("ni,nij->nj", before[at - 1], whole[at - 1]) @ move
+        before[at] = state / state.sum(axis=1, keepdims=True)
+        state = np.einsum("nij,nj->ni", whole[end + 1], after[end + 1]) @ move.T
+        after[end] = state / state.sum(axis=1, keepdims=True)
+    return before.T, after.T
+
+
 def marginals(ahead: np.ndarray, back: np.ndarray) -> np.ndarray:
     """Probability of state 1 at each place."""
     both = ahead * back
@@ -135,7 +165,7 @@ def toxic_features(texts: list[list[bytes]], labels: np.ndarray) -> set[bytes]:
 def fit(texts: list[list[bytes]], labels: np.ndarray) -> ToxicChain:
     """Maximise the chain's likelihood of the derived word labels by gradient steps (Adam).
 
-    Sequences with a toxic feature take part, and as many without.
+    Pieces with a toxic feature take part, and as many without, drawn from all texts.
     """
     numbers = {f: i for i, f in enumerate(sorted(toxic_features(texts, labels)))}
     if not numbers:  # no toxic word is known: every text is clean
@@ -146,7 +176,7 @@ def fit(texts: list[list[bytes]], labels: np.ndarray) -> ToxicChain:
         for i in range(0, len(own), SEQUENCE):
             piece = own[i : i + SEQUENCE]
             (marked if any(piece) else plain).append((piece, toxic))
-    used = marked + plain[: len(marked)]
+    used = marked + Random(0).sample(plain, min(len(marked), len(plain)))
     live, truth = np.zeros((SEQUENCE, len(used)), bool), np.zeros((SEQUENCE, len(used)))
     places, features = [], []
     for s, (piece, toxic) in enumerate(used):
@@ -202,9 +232,13 @@ def _fit_document(tagged: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXIC, clean: int = SAMPLE_CLEAN) -> ToxicChain:
     """Fit the chain on a bounded sample of ``docs`` with ``labels`` (``doc_id``, ``label`` 0 or 1).
 
+    Of a text beyond ``SAMPLE_CHARS`` characters a passage is learnt from that begins at a place its id decides.
     Rows without a label are left out.  Without labelled toxic and clean texts every text scores as clean.
     """
-    sample = labelled_sample(docs.select("doc_id", "text"), labels, {1: toxic, 0: clean}).toArrow().sort_by("doc_id")
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, {1: toxic, 0: clean})
+    room = F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS + 1)
+    passage = F.substring("text", F.pmod(F.xxhash64("doc_id"), room).cast("int") + 1, F.lit(SAMPLE_CHARS))
+    sample = sample.select("doc_id", "label", passage.alias("text")).toArrow().sort_by("doc_id")
     known: dict[bytes, bytes] = {}  # one object for each distinct word
     texts = [[known.setdefault(w, w) for w in folded_words(t.as_py())] for t in sample["text"]]
     return fit(texts, sample["label"].to_numpy().astype(np.int64))
@@ -222,7 +256,8 @@ def tag_words(texts: list[list[bytes]], model: ToxicChain, weight: _Remembered)
     weights[place] = np.fromiter((x for t in texts for x in map(weight.__getitem__, t)), np.float64, len(place))
     live[place] = True
     seen = np.ascontiguousarray(np.exp(np.clip(weights, -30, 30)).reshape(-1, SEQUENCE).T)
-    found = marginals(*forward_backward(seen, live.reshape(-1, SEQUENCE).T, np.exp(model.transitions)))
+    live, move = live.reshape(-1, SEQUENCE).T, np.exp(model.transitions)
+    found = marginals(*forward_backward(seen, live, move, *outside_messages(seen, live, move, pieces)))
     return np.split(found.T.ravel()[place], np.cumsum(lengths)[:-1])
 
 

@@ -61,3 +61,16 @@ def test_marginals_equal_enumeration():
         total += weight * np.array(states)
     found = toxicity.marginals(*toxicity.forward_backward(seen, live, move))[:4, 0]
     assert np.allclose(found, total / sum(weights))
+
+
+def test_probabilities_do_not_depend_on_where_a_text_is_cut(monkeypatch):
+    random = np.random.default_rng(3)
+    words = [b"calm", b"mild", b"nasty", b"vile"]
+    weights = dict(zip((b"=" + w for w in words), (0.0, 0.3, 3.5, 4.5)))
+    model = toxicity.ToxicChain(weights, -2.0, np.array([[0.6, -0.8], [-0.7, 1.1]]), np.zeros(4))
+    texts = [[words[i] for i in random.integers(0, 4, size)] for size in (0, 1, 63, 64, 65, 129, 700)]
+    cut = toxicity.tag_words(texts, model, toxicity._Remembered(model))
+    monkeypatch.setattr(toxicity, "SEQUENCE", 1000)
+    whole = toxicity.tag_words(texts, model, toxicity._Remembered(model))
+    assert [len(p) for p in cut] == list(map(len, texts))
+    assert all(np.allclose(a, b) for a, b in zip(cut, whole))
