@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -33,10 +34,8 @@ CLASSES = 31 * CLASS_STEPS + 1
 # of the ratio: many near copies of one text would otherwise narrow it to themselves.
 FENCE = 2.0
 MIN_FENCE = 0.04
-# Lengths with fewer texts and chunks than this take the fixed bands.
-MIN_PARTS = 30
-# From so many bytes on: the lowest and highest ratio of plain to compressed size.
-FIXED_BANDS = ((0, 0.0, 3.0), (256, 1.1, 3.0), (1024, 1.3, 4.0), (8192, 1.5, 5.0), (65536, 1.6, 6.0))
+# Neighbouring classes take part in a class's band; their weight falls with the distance on this scale.
+REACH = 1.5
 
 FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "size", "ratio", "chunks")
 TYPES = "doc_id long, " + ", ".join(f"{n} long" for n in FIELDS[:6]) + ", ratio double, chunks array<double>"
@@ -99,32 +98,45 @@ def _parts():
 
 
 def ratio_bands(measured: DataFrame) -> list[tuple[float, float]]:
-    """The lowest and highest ordinary ratio of each length class, from the quartiles of the texts and chunks in it."""
+    """The lowest and highest ordinary ratio of each length class.
+
+    The quartiles of the texts and chunks of each class are smoothed by a straight line
+    through its neighbourhood, where every class weighs as much as it holds.  So a
+    length with few texts is judged by what is usual around it.
+    """
     whole = F.array(F.struct(_length_class(F.col("size")).alias("class"), F.col("ratio")))
     parts = measured.select(F.inline(F.when(F.size("chunks") > 1, F.concat(whole, _parts())).otherwise(whole)))
     # Rounded ratios have few different values, so exact quartiles stay small.
     quartiles = F.percentile(F.round("ratio", 3), F.array(F.lit(0.25), F.lit(0.75)))
-    found = parts.groupBy("class").agg(F.count("*").alias("n"), quartiles.alias("q")).where(F.col("n") >= MIN_PARTS)
-    bands = [next((low, high) for start, low, high in reversed(FIXED_BANDS) if 2 ** (i / CLASS_STEPS) >= start or not start) for i in range(CLASSES)]
-    for row in found.collect():  # one row per class
-        low, high = row.q
+    found = parts.groupBy("class").agg(F.count("*").alias("n"), quartiles.alias("q")).orderBy("class").collect()  # one row per class
+    if not found:
+        return [(0.0, float("inf"))] * CLASSES
+    classes, sizes, values = (np.array([row[i] for row in found], float) for i in range(3))
+    bands = []
+    for i in range(CLASSES):
+        away = classes - i
+        # The nearest class always counts, however far away it is.
+        weight = sizes * np.exp((np.min(away**2) - away**2) / (2 * REACH**2))
+        x = np.c_[np.ones(len(away)), away]
+        low, high = np.linalg.solve((x.T * weight) @ x + np.diag([0, 0.1 * weight.sum()]), (x.T * weight) @ values)[0]
         fence = max(FENCE * (high - low), MIN_FENCE * high)
-        bands[row["class"]] = low - fence, high + fence
+        bands.append((float(low - fence), float(high + fence)))
     return bands
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, bands: list[tuple[float, float]] | None = None) -> DataFrame:
     """Measure every document (``doc_id``, ``text``) and say whether to keep it.
 
     Returns one row per row of ``docs``: the counts behind the rules,
     ``ratio`` and ``bad_chunks`` (compression of the whole text, part of its
     chunks out of band), ``base_failed`` (fewer than 50 words, or over half of them
     in repeated windows) and ``kept``.  A null text counts as empty and fails.
+    ``bands``, as ``ratio_bands`` found them in another corpus, may stand in for those of ``docs``.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_measure, TYPES)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     measured = stored(rows.withColumn("base_failed", failed), "text_measurements")
-    lows, highs = (F.lit(list(limits)) for limits in zip(*ratio_bands(measured.where("NOT base_failed"))))
+    lows, highs = (F.lit(list(limits)) for limits in zip(*(bands or ratio_bands(measured.where("NOT base_failed")))))
 
     def in_band(length_class, ratio):
         return ratio.between(F.get(lows, length_class), F.get(highs, length_class))
