@@ -26,6 +26,7 @@ MARKS = string.punctuation.replace("'", "")
 # Byte-level vocabularies spell a byte as its Latin-1 character if that is visible, else as the next one from U+0100 on.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 SPELLING = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
+_SPELLED = "".join(chr(SPELLING.get(byte, byte)) for byte in range(256))
 # Small row groups and pages let a reader fetch the ids of a few documents.
 ROW_GROUP_BYTES, PAGE_BYTES = 32 << 20, 256 << 10
 
@@ -55,21 +56,19 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_letters(self, word: str) -> bytes:
-        spelled = (self.before + word).encode().decode("latin-1").translate(SPELLING)
+        spelled = (self.before + word).encode().decode("latin-1").translate(_SPELLED)
         ids = [t.id for t in self.model.tokenize(spelled)]
         return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        line, end, rest = word.partition("\n")
-        if rest[:1].isalnum() and (line[-1:].isalnum() or line[-1:] in MARKS) and line:
-            return self[line] + self.opening[end] + self.opening[rest]
-        letters = word.rstrip(MARKS)
-        if not letters.isalpha():
-            ids = self._encode(self.before + word)
-        elif letters == word:
+        if word.isalpha():
             ids = self._encode_letters(word)
         else:
-            ids = self[letters] + self.opening[word[len(letters) :]]
+            line, end, rest = word.partition("\n")
+            if rest[:1].isalnum() and (line[-1:].isalnum() or line[-1:] in MARKS) and line:
+                return self[line] + self.opening[end] + self.opening[rest]
+            letters = word.rstrip(MARKS)
+            ids = self[letters] + self.opening[word[len(letters) :]] if letters.isalpha() else self._encode(self.before + word)
         if len(self) < REMEMBERED:
             self[word] = ids
         return ids
