@@ -19,17 +19,17 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # bare fraction, then an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # ASCII white space removed around fields (space, tab, CR, LF, FF, VT).
-_EDGE_SPACE = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+\z"
+_EDGE_SPACE = " \t\r\n\f\v"
 
 
 def trim_space(c: Column) -> Column:
     """Remove ASCII white space at both ends of a string."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(_EDGE_SPACE))
 
 
 def strip_trailing_cr(c: Column) -> Column:
     """Drop one trailing carriage return, as left by CRLF line ends."""
-    return F.regexp_replace(c, r"\r\z", "")
+    return F.when(F.endswith(c, F.lit("\r")), F.left(c, F.length(c) - 1)).otherwise(c)
 
 
 def parse_int32(field: Column) -> Column:
