@@ -28,6 +28,9 @@ SEGMENT_WORDS = 1_000_000
 BLOCK_WORDS = 500_000
 # Documents per segment: a document's place in it has 20 bits.
 SEGMENT_DOCS = 1_000_000
+# Segments that are written and read at once.  Parquet looks at the size of a row group only after a hundred rows,
+# which would be some hundred million words.
+SEGMENTS_PER_GROUP = 4
 # A document is contaminated when test passages cover at least a twentieth of its words.
 CONTAMINATED_PART = 20
 
@@ -76,7 +79,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     It can serve any number of later searches.  Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return stored(rows.mapInArrow(_build, SEGMENT), "phrase_index")
+    return stored(rows.mapInArrow(_build, SEGMENT), "phrase_index", **{"parquet.block.row.count.limit": SEGMENTS_PER_GROUP})
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

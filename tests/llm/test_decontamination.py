@@ -6,6 +6,7 @@ import random
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from cinerank.llm import decontamination
 from cinerank.llm.text import folded_words
@@ -60,3 +61,10 @@ def test_segments_of_empty_texts_stay_numbered(monkeypatch):
     texts = pa.RecordBatch.from_arrays([pa.array(range(n), pa.int64()), pa.nulls(n, pa.string())], names=["doc_id", "text"])
     sizes = [len(segment.column(1)[0]) for segment in decontamination._build([texts])]
     assert sum(sizes) == n and max(sizes) <= 1 << 20
+
+
+def test_index_is_stored_in_small_groups(documents):
+    docs = documents([(i, "word " * decontamination.SEGMENT_WORDS) for i in range(6)]).coalesce(1)
+    files = [pq.ParquetFile(f.removeprefix("file:")) for f in decontamination.build_index(docs).inputFiles()]
+    groups = [f.metadata.row_group(i).num_rows for f in files for i in range(f.metadata.num_row_groups)]
+    assert sum(groups) == 6 and max(groups) <= decontamination.SEGMENTS_PER_GROUP
