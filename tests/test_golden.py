@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.operators import evaluation, preferences, recommend
@@ -243,6 +246,16 @@ def test_resolved_preferences_keep_last_rating_per_movie(spark, items):
     assert got == [(1, 3, 0.5), (1, 5, 2.5), (2, 1, 2.0), (2, 21, 3.0)]
 
 
+def test_long_preference_lists_are_sorted_once(spark):
+    ids = [i % 3_000 for i in range(6_000)]
+    df = spark.createDataFrame([(1, None, None, ids, [float(i) for i in range(6_000)], 6)], VISITOR_SCHEMA)
+    items = spark.range(3_000).select("id", F.array(F.lit(1.0)).alias("features"))
+    began = time.monotonic()
+    got = {r.item_id: r.rating for r in preferences.resolved_preferences(df, items, "id").collect()}
+    assert got == {i: i + 3_000.0 for i in range(3_000)}
+    assert time.monotonic() - began < 60
+
+
 @pytest.mark.parametrize("plan", PLANS)
 def test_readable_profiles_both_plans(spark, items, plan):
     df = spark.createDataFrame(
