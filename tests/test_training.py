@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,3 +193,16 @@ def test_jobs_find_their_state_again(spark, data_root, tmp_path):
     assert rows(batch.publish_all_recommendations(spark, folder, state)) == published
     answers = batch.recommend_known_users(spark, folder).count() + batch.recommend_visitors(spark, folder).count()
     assert len(published) == answers
+
+
+def test_a_fit_leaves_few_shuffles_behind(spark):
+    rows = spark.range(4_000).selectExpr("int(id % 97) user_id", "int(id % 89) item_id", "double(id % 5) rating")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    kept = lambda: {int(i) for i in re.findall(r"shuffle_(\d+)_", disk.getAllFiles().mkString(" "))}
+    before = max(kept(), default=-1)
+    model = training.fit(rows, TrainSettings(rank=2, max_iter=9))
+    for _ in range(40):  # files are deleted in the background
+        if len(new := {i for i in kept() if i > before}) <= 10:
+            break
+        time.sleep(0.5)
+    assert model.rank == 2 and len(new) <= 10
