@@ -33,6 +33,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,8 @@ from cinerank.settings import new_run_dir
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 # Score-matrix cells computed at once inside a task (32 MiB of doubles).
 _CHUNK_CELLS = 4 << 20
+# Queries and items scored at once where few items are wanted; the scores then stay in a core's cache.
+_FEW_QUERIES, _FEW_ITEMS = 256, 2048
 # Result rows that a task hands over at once.
 _OUTPUT_CELLS = 1 << 20
 # Rows asking for at most this many items are ranked together.
@@ -67,6 +70,15 @@ class ItemMatrix:
     ids: np.ndarray  # int64, ascending
     vectors: np.ndarray  # float64, items x rank
 
+    @cached_property
+    def by_length(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions of the items, the longest vector first, with vectors and lengths in parts of the longest, in single precision."""
+        most = np.abs(self.vectors).max(initial=0.0) or 1.0
+        lengths = np.linalg.norm(self.vectors / most, axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        longest = lengths.max(initial=0.0) or 1.0
+        return order, (self.vectors[order] / most / longest).astype(np.float32), lengths[order] / longest
+
 
 def vectors_of(arr: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows whose list holds exactly ``rank`` values, and their matrix."""
@@ -170,23 +182,31 @@ def _top_for_rows(
     is kept and ``rank`` is 1 + the number of strictly higher scores.
     """
     p = len(matrix.ids)
-    parts = []
+    parts, rest = [], np.arange(len(qvec))
+    if p >= 4 * _BOUND_GROUPS and np.isfinite(matrix.by_length[2]).all():
+        few = (n <= _SMALL_N) & np.isfinite(qvec).all(axis=1)
+        rest, few = [np.nonzero(~few)[0]], np.nonzero(few)[0]
+        for start in range(0, len(few), _FEW_QUERIES):
+            rows = few[start : start + _FEW_QUERIES]
+            found = _few_for_rows(qvec, n, matrix, self_ids, with_ties, rows)
+            parts, rest = (parts, [*rest, rows]) if found is None else ([*parts, found], rest)
+        rest = np.concatenate(rest)
     chunk = max(1, _CHUNK_CELLS // max(p, 1))
-    for start in range(0, len(qvec), chunk):
-        stop = min(start + chunk, len(qvec))
-        scores = score_block(qvec[start:stop], matrix.vectors)
-        limit = np.minimum(n[start:stop], p)
+    for start in range(0, len(rest), chunk):
+        at = rest[start : start + chunk]
+        scores = score_block(qvec[at], matrix.vectors)
+        limit = np.minimum(n[at], p)
         if self_ids is not None:
-            pos = np.searchsorted(matrix.ids, self_ids[start:stop])
+            pos = np.searchsorted(matrix.ids, self_ids[at])
             pos_ok = pos < p
-            hit = np.zeros(stop - start, dtype=bool)
-            hit[pos_ok] = matrix.ids[pos[pos_ok]] == self_ids[start:stop][pos_ok]
+            hit = np.zeros(len(at), dtype=bool)
+            hit[pos_ok] = matrix.ids[pos[pos_ok]] == self_ids[at][pos_ok]
             scores[np.nonzero(hit)[0], pos[hit]] = -np.inf
-            limit = np.where(hit, np.minimum(n[start:stop], p - 1), limit)
+            limit = np.where(hit, np.minimum(n[at], p - 1), limit)
         # Rows asking for few items do not pay for rows asking for many.
         for group in (np.nonzero(limit <= _SMALL_N)[0], np.nonzero(limit > _SMALL_N)[0]):
             if len(group):
-                parts.append(_top_of_group(scores[group], limit[group], group + start, matrix, with_ties))
+                parts.append(_top_of_group(scores[group], limit[group], at[group], matrix, with_ties))
     if not parts:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0), empty, empty
@@ -195,6 +215,59 @@ def _top_for_rows(
     return tuple(a[order] for a in out)
 
 
+def _likely_best(queries: np.ndarray, k: int, matrix: ItemMatrix) -> tuple[np.ndarray, np.ndarray] | None:
+    """(row, column) of all items that can be among the k best of a query, ties included; None if they are too many.
+
+    Scores in single precision, less what rounding may add, rule most items out.  No item scores more
+    than the length of its vector times the query's, so a query is done when the
+    items that are left are too short.
+    """
+    order, items, lengths = matrix.by_length
+    scaled = queries / np.maximum(np.abs(queries).max(axis=1, keepdims=True), np.finfo(float).tiny)
+    reach = np.linalg.norm(scaled, axis=1)
+    error = (queries.shape[1] + 8) * 2.0**-23 * reach
+    scaled, floor = scaled.astype(np.float32), np.full(len(queries), -np.inf)
+    row, column, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32)
+    for start in range(0, len(order), _FEW_ITEMS):
+        waiting = np.nonzero(reach * lengths[start] + error >= floor)[0]
+        if not len(waiting):
+            break
+        scores = scaled[waiting] @ items[start : start + _FEW_ITEMS].T
+        if not start:
+            floor = np.partition(scores, -k, axis=1)[:, -k] - 2 * error
+        # Rounded down, so that no item is lost by the comparison in single precision.
+        r, c = np.divmod(np.flatnonzero(scores >= np.nextafter(floor[waiting].astype(np.float32), np.float32(-np.inf))[:, None]), scores.shape[1])
+        if not len(r):
+            continue
+        row, column, score = np.r_[row, waiting[r]], np.r_[column, start + c], np.r_[score, scores[r, c]]
+        by_score = np.lexsort((-score, row))
+        row, column, score = row[by_score], column[by_score], score[by_score]
+        kth = np.searchsorted(row, np.arange(len(queries))) + k - 1
+        floor = np.maximum(floor, score[kth] - 2 * error)
+        keep = score >= floor[row]
+        row, column, score = row[keep], column[keep], score[keep]
+        if len(row) > _OUTPUT_CELLS:
+            return None
+    return row, order[column]
+
+
+def _few_for_rows(qvec, n, matrix: ItemMatrix, self_ids, with_ties: bool, rows: np.ndarray):
+    """(row, item id, score, rank, kept) for rows asking for few items of a large catalogue; None if too many items tie."""
+    likely = _likely_best(qvec[rows], max(1, int(n[rows].max())) + (self_ids is not None), matrix)
+    if likely is None:
+        return None
+    r, c = rows[likely[0]], likely[1]
+    if self_ids is not None:
+        other = matrix.ids[c] != self_ids[r]
+        r, c = r[other], c[other]
+    r, c, scores, rank = _rank_with_ties(r, c, np.einsum("ij,ij->i", qvec[r], matrix.vectors[c]))
+    if not with_ties:
+        rank = np.arange(len(r)) - np.searchsorted(r, r) + 1
+    keep = rank <= n[r]
+    r, c, scores, rank = r[keep], c[keep], scores[keep], rank[keep]
+    return r, matrix.ids[c], scores, rank, np.bincount(r, minlength=len(qvec))[r]
+
+
 def _top_of_group(scores, limit, rows, matrix: ItemMatrix, with_ties: bool):
     """(row, item id, score, rank, kept) for one group of rows of a block."""
     cols, top = select_top(scores, int(limit.max()))

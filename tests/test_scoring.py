@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +132,17 @@ def test_results_leave_a_task_in_bounded_batches(monkeypatch):
     parts = list(scoring._slices(batch, "n", 500))
     assert sum(map(len, parts)) == len(batch) and max(len(part) for part in parts) <= 11
     assert [len(part) for part in scoring._slices(batch, 50, 500)] == [1] + [2] * 13 + [1]
+
+
+def test_large_catalogues_are_scored_in_little_memory():
+    random = np.random.default_rng(3)
+    items, queries = random.integers(-8, 9, (100_000, 10)) / 4, random.integers(-8, 9, (60, 10)) / 4
+    queries[0] = 0
+    tracemalloc.start()
+    row, item, score, rank, _ = scoring._top_for_rows(queries, np.full(60, 6), scoring.ItemMatrix(np.arange(100_000), items), None)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    best = np.argsort(-(queries @ items.T), axis=1, kind="stable")[:, :6]
+    assert np.array_equal(item.reshape(60, 6), best) and np.array_equal(rank.reshape(60, 6)[0], np.arange(1, 7))
+    assert np.array_equal(score, (queries @ items.T)[row, item])
+    assert most < 60e6
