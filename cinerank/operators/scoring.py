@@ -53,8 +53,8 @@ _CHUNK_CELLS = 4 << 20
 _FEW_QUERIES, _FEW_ITEMS = 256, 2048
 # Result rows that a task hands over at once.
 _OUTPUT_CELLS = 1 << 20
-# Rows asking for at most this many items are ranked together.
-_SMALL_N = 64
+# Rows asking for at most this many items are ranked together; no more than there are column groups.
+_SMALL_N = 256
 # Column groups whose maxima bound the k-th best score of a row (small k).
 _BOUND_GROUPS = 256
 # A query's list while it is improved block by block.
@@ -93,6 +93,11 @@ def vectors_of(arr: pa.Array, rank: int) -> tuple[np.ndarray, np.ndarray]:
     return rows, flat.reshape(len(rows), rank)
 
 
+def vector_length(vector: str):
+    """The length of a vector column, in double precision."""
+    return F.sqrt(F.aggregate(F.col(vector), F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+
+
 def score_block(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
     """``queries @ items.T`` in double precision (one BLAS call per block)."""
     return queries @ items.T
@@ -712,11 +717,10 @@ def catalogue_blocks(
         yield ItemBlock(spark.sparkContext.broadcast(_collect_items(items, item_col, item_vector, rank)), None)
     if blocks <= 1:
         return
-    length = F.sqrt(F.aggregate(F.col("v"), F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     path = new_run_dir(spark, "catalogue_blocks")
     rows = items.select(F.col(item_col).cast("long").alias("i"), F.col(item_vector).alias("v")).where(F.size("v") == rank)
     # Sorted by id as well, so that equal lengths do not share a block whatever their number.
-    rows = rows.withColumn("length", length).repartitionByRange(blocks, F.desc("length"), "i")
+    rows = rows.withColumn("length", vector_length("v")).repartitionByRange(blocks, F.desc("length"), "i")
     rows.withColumn("block", F.spark_partition_id()).write.partitionBy("block").parquet(path)
     stored = spark.read.parquet(path)
     longest = stored.groupBy("block").agg(F.max("length").alias("length")).orderBy("block").collect()  # a row per block

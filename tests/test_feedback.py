@@ -79,6 +79,23 @@ def test_audience_and_hidden_ranks_in_blocks(spark, odd):
     assert rows(feedback.rank_of_hidden(queries, items, 10, max_broadcast_bytes=9_000)) == rows(ranks)
 
 
+def test_audience_equals_brute_force_and_first_limits_hold(spark, monkeypatch):
+    random = np.random.default_rng(5)  # whole numbers, so that many users tie
+    items, users = ({k: random.integers(-3, 4, 4).tolist() for k in range(n)} for n in (40, 400))
+    rated = {(int(u), int(i)) for u, i in zip(random.integers(0, 400, 900), random.integers(0, 40, 900))} | {(u, 1) for u in range(390)}
+    expected, least = [], {}
+    for i, v in items.items():
+        best = sorted((-float(np.dot(v, x)), u) for u, x in users.items() if (u, i) not in rated)[:5]
+        expected += [(i, u, -score, place + 1) for place, (score, u) in enumerate(best)]
+        least[i] = -best[-1][0]
+    monkeypatch.setattr(audience, "FIRST_USERS", 50)
+    tables = [spark.createDataFrame([(k, list(map(float, v))) for k, v in side.items()], VECTORS) for side in (items, users)]
+    pairs = spark.createDataFrame(sorted(rated), "user_id long, item_id long")
+    assert rows(audience.find_audience(*tables, pairs.unionByName(pairs), 5)) == sorted(expected)
+    limits = {r.id: r.features[-1] for r in audience._with_limits(*tables, pairs, 5).collect()}
+    assert all(limits[i] <= least[i] for i in items) and sum(np.isfinite(limits[i]) for i in items) >= 35
+
+
 def test_share_of_hidden_movies_found_is_stored(spark, odd, tmp_path):
     ranks = jobs.evaluate_visitor_lists(spark, odd, state_dir=str(tmp_path))
     rate = tables.read_table(spark, f"{tmp_path}/visitor_ranks_hit_rate").first()
