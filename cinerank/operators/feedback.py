@@ -62,13 +62,14 @@ def solve_vectors(ratings: DataFrame, key: str, rank: int, reg_param: float = DE
 
     ``ratings`` holds ``key``, ``rating`` and the other side's ``features``.  The vector ``x`` minimises the sum of
     ``(rating - x . features)^2`` plus ``reg_param * n * |x|^2`` over the key's n rows, as in training.
-    Every task adds up the terms of the normal equations before the shuffle, so a key
-    with very many ratings costs one row per task.  Output: ``id, features``.
+    Ratings are first brought together by key, as the terms of the normal equations take far more room than a
+    rating: a task then holds them for few keys.  Spark splits the ratings of a very busy key over several tasks, and
+    each adds up its part before the last shuffle.  Output: ``id, features``.
     """
     cells = [(i, j) for i in range(rank) for j in range(i, rank)]
     v = [F.col("features")[i].cast("double") for i in range(rank)]
     terms = [F.sum(v[i] * v[j]) for i, j in cells] + [F.sum(F.col("rating") * v[i]) for i in range(rank)]
-    sums = ratings.groupBy(key).agg(F.count("*").alias("n"), *[t.alias(f"t{k}") for k, t in enumerate(terms)])
+    sums = ratings.select(key, "rating", "features").hint("rebalance", key).groupBy(key).agg(F.count("*").alias("n"), *[t.alias(f"t{k}") for k, t in enumerate(terms)])
     rows, columns = np.array(cells).T
 
     def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,6 +49,15 @@ def test_updated_vectors_minimise_the_training_error(spark):
     assert [rows(side) for side in unchanged] == [rows(side) for side in stored]
 
 
+def test_ratings_are_brought_together_before_they_are_summed(spark, capsys):
+    ratings = spark.createDataFrame([(u % 50, float(u % 5), [1.0, u % 3.0]) for u in range(500)], "user_id long, rating double, features array<double>")
+    solved = feedback.solve_vectors(ratings.repartition(10), "user_id", 2)
+    assert solved.count() == 50
+    solved.explain()
+    below_first_sums = capsys.readouterr().out.rpartition("HashAggregate")[2]
+    assert "REBALANCE_PARTITIONS_BY_COL" in below_first_sums and "hashpartitioning(user_id" in below_first_sums
+
+
 def test_updated_model_is_stored(spark, odd, tmp_path):
     found = jobs.update_model(spark, odd, str(tmp_path))
     users, items, _ = model_store.load_model(spark, f"{tmp_path}/models")
