@@ -140,6 +140,16 @@ def test_sweep_reports_one_row_per_configuration(spark, sf001):
         assert math.isfinite(r.mse) and r.rmse == pytest.approx(math.sqrt(r.mse))
 
 
+def test_explicit_configurations_that_differ_in_the_shift_share_a_fit(spark, data_root, monkeypatch):
+    fitted, fit = [], training.fit
+    monkeypatch.setattr(training, "fit", lambda rows, settings: fitted.append(settings) or fit(rows, settings))
+    listed = [(implicit, shifted, True, 2, 1) for implicit in (False, True) for shifted in (False, True)]
+    report = [tuple(r) for r in batch.sweep_configurations(spark, f"{data_root}/sf0.001", listed).collect()]
+    assert sorted(r[:5] for r in report) == listed and len(fitted) == 3
+    errors = {r[:2]: r[5:] for r in report}
+    assert errors[False, False] == errors[False, True] and errors[True, False] != errors[True, True]
+
+
 def test_native_and_factor_table_scoring_agree(spark, data_root):
     from cinerank.operators import recommend
 
