@@ -150,6 +150,12 @@ def test_explicit_configurations_that_differ_in_the_shift_share_a_fit(spark, dat
     assert errors[False, False] == errors[False, True] and errors[True, False] != errors[True, True]
 
 
+def test_models_of_many_ratings_are_fitted_one_at_a_time(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert training.models_at_once(spark, 0) == training.models_at_once(spark, 4_000_000) == training.MODELS_AT_ONCE
+    assert training.models_at_once(spark, 100 * max(cores, 10) * training.RATINGS_PER_BLOCK) == 1
+
+
 def test_native_and_factor_table_scoring_agree(spark, data_root):
     from cinerank.operators import recommend
 
