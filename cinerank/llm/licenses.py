@@ -1,9 +1,9 @@
 """Finding licence notices with a classifier trained on the licences' own wording.
 
-A logistic regression over hashed words and word pairs tells licence families
+A logistic regression over the words and word pairs of the notices tells licence families
 apart, and from everything else.  It judges overlapping windows of a few words, so that a
 notice is found inside a longer line too.  It learns from the notices below, each in many copies
-with words left out, alone and between ordinary words, and from ordinary paragraphs.  A
+with words left out, alone and between ordinary words, and from all ordinary windows of the corpus.  A
 prediction counts only if it is surer than nearly all ordinary windows are, and if the window
 shares enough telling word pairs with a notice of that family: pairs that no other family's notices hold.
 Members of a family with duties of their own, such as the Lesser GPL, are told apart by their names.
@@ -14,12 +14,11 @@ from __future__ import annotations
 from random import Random
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinerank.llm.samples import thinned
 from cinerank.llm.stored import stored
 
 # Customary notices of each licence family.
@@ -112,19 +111,20 @@ MEMBERS = {
     },
 }
 FAMILIES = ("unknown", *NOTICES)
-HASH_BUCKETS = 1 << 14
 # Windows of so many words begin at every so many words of a line.
 WINDOW_WORDS = 12
 WINDOW_STEP = 6
 # So many words after a window are seen too when a member is named.
 NAME_WORDS = 5
 COPIES = 60
-# So many ordinary paragraphs, at most, teach the class "unknown"; as many others calibrate it.
+# All ordinary windows together weigh at most as much as so many copies of notices.
 ORDINARY = 4_000
-# The surest part of ordinary paragraphs that a prediction must beat.
+# The surest part of ordinary windows that a prediction must beat.
 CALIBRATED = 0.999
 MIN_SHARED = 0.5
 LETTER = r"\p{L}"
+# Stands for any word that no notice holds.
+OTHER = "*"
 
 
 def _words(paragraph):
@@ -137,16 +137,26 @@ def _pairs(words):
     return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda a, b: F.concat_ws(" ", a, b))
 
 
-def _terms(rows: DataFrame) -> DataFrame:
-    """Hashed counts of the words and word pairs of ``words``."""
-    terms = rows.withColumn("terms", F.concat("words", _pairs(F.col("words"))))
-    return HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="features").transform(terms)
+def _vocabulary(notices: DataFrame) -> tuple[list[str], list[str]]:
+    """All words and all word pairs of the notices."""
+    rows = notices.select(_words(F.col("notice")).alias("words")).select("words", _pairs(F.col("words")).alias("pairs")).collect()
+    return sorted({w for r in rows for w in r.words}), sorted({p for r in rows for p in r.pairs})
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` and ``paragraph`` of every line with a letter."""
-    found = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line", "paragraph"))
-    return found.where(F.col("paragraph").rlike(LETTER))
+def _listed(found, words: list[str]):
+    """The words found, with ``OTHER`` for those that are not among ``words``."""
+    return F.transform(found, lambda w: F.when(w.isin(words), w).otherwise(OTHER))
+
+
+def _features(rows: DataFrame, words: list[str], pairs: list[str]) -> DataFrame:
+    """Add the counts of ``terms``."""
+    return CountVectorizerModel.from_vocabulary([OTHER, *words, *pairs], inputCol="terms", outputCol="features").transform(rows)
+
+
+def _terms(rows: DataFrame, words: list[str], pairs: list[str]) -> DataFrame:
+    """Add the features of ``words``."""
+    terms = F.concat(_listed(F.col("words"), words), _pairs(F.col("words")))
+    return _features(rows.withColumn("terms", terms), words, pairs)
 
 
 def _notices(spark: SparkSession) -> DataFrame:
@@ -164,16 +174,16 @@ def _telling_pairs(notices: DataFrame) -> DataFrame:
     )
 
 
-def _known_pairs(notices: DataFrame):
-    """All telling word pairs of the notices, as a literal."""
+def _known_pairs(notices: DataFrame) -> list[str]:
+    """All telling word pairs of the notices."""
     found = _telling_pairs(notices).select(F.explode(F.flatten("notices")))
-    return F.lit(sorted({r[0] for r in found.collect()}))
+    return sorted({r[0] for r in found.collect()})
 
 
-def _windows(words):
-    """The overlapping windows of a line, each with ``NAME_WORDS`` words after it; a short line is one window."""
+def _windows(words, length: int):
+    """The first ``length`` words from the start of each overlapping window of a line; a short line is one window."""
     last = F.greatest(F.lit(0), F.ceil((F.size(words) - WINDOW_WORDS) / WINDOW_STEP)).cast("int")
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(words, i * WINDOW_STEP + 1, WINDOW_WORDS + NAME_WORDS))
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(words, i * WINDOW_STEP + 1, length))
 
 
 def _members(family, words):
@@ -183,8 +193,29 @@ def _members(family, words):
     return F.array_compact(F.array(*named))
 
 
-def _copies(notices: list[tuple[int, list[str]]], ordinary: list[list[str]]) -> list[tuple[int, list[str]]]:
-    """Windows that hold a notice or a part of it, with words left out; every other one is filled with ordinary words."""
+def ordinary_windows(docs: DataFrame) -> DataFrame:
+    """All windows of ``docs`` without a telling word pair: ``terms`` and the ``count`` of windows that have just these.
+
+    Terms are the words and word pairs that notices hold, each as often as it occurs, and ``OTHER`` for each other word.
+    """
+    notices = _notices(docs.sparkSession)
+    words, pairs = _vocabulary(notices)
+    lines = docs.select(F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line"))
+    lines = lines.select(_listed(_words(F.col("line")), words).alias("words"))
+    windows = F.transform(_windows(F.col("words"), WINDOW_WORDS), lambda w: F.array_join(w, " "))
+    # Equal windows are brought together as short strings, before anything else is done with them.
+    found = lines.select(F.explode(windows).alias("window")).where("window <> ''").groupBy("window").count()
+    found = found.select(F.split("window", " ").alias("words"), "count")
+    found = found.select("words", _pairs(F.col("words")).alias("pairs"), "count").where(~F.arrays_overlap("pairs", F.lit(_known_pairs(notices))))
+    terms = F.array_sort(F.concat("words", F.filter("pairs", lambda p: p.isin(pairs))))
+    return found.groupBy(terms.alias("terms")).agg(F.sum("count").alias("count"))
+
+
+def _copies(notices: list[tuple[int, list[str]]], ordinary: dict[str, int]) -> list[tuple[int, list[str]]]:
+    """Windows that hold a notice or a part of it, with words left out; every other one is filled with ordinary words.
+
+    ``ordinary`` says how often the corpus holds each word.
+    """
     random, rows = Random(0), []
     for label, words in notices:
         for copy in range(COPIES):
@@ -194,7 +225,8 @@ def _copies(notices: list[tuple[int, list[str]]], ordinary: list[list[str]]) ->
             if copy % 2 and ordinary:
                 room = WINDOW_WORDS - len(kept)
                 before = random.randint(0, room)
-                kept = random.choice(ordinary)[:before] + kept + random.choice(ordinary)[: room - before]
+                filling = random.choices(list(ordinary), list(ordinary.values()), k=room)
+                kept = filling[:before] + kept + filling[before:]
             rows.append((label, kept))
     return rows
 
@@ -211,30 +243,27 @@ def _with_family(scored: DataFrame) -> DataFrame:
 def train(docs: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """The classifier and the probability from which it is believed.
 
-    Ordinary paragraphs are lines of ``docs``: a bounded number, chosen by a hash, without
-    those that share a telling word pair with a notice.  One half is learnt from; the
-    other half, unseen, sets the limit that all but a thousandth of them stay below.
+    All windows of ``docs`` without a telling word pair are ordinary.  Equal ones are learnt from as one
+    with their number as its weight, and all but a thousandth of them stay below the limit.
     """
     spark = docs.sparkSession
     notices = _notices(spark)
-    known = _known_pairs(notices)
-    order = F.xxhash64("doc_id", "line")
-    lines = paragraphs(thinned(docs, "doc_id", 2 * ORDINARY)).select("doc_id", "line", _words(F.col("paragraph")).alias("words"))
-    start = F.pmod(order, F.greatest(F.lit(1), F.size("words") - WINDOW_WORDS + 1)).cast("int") + 1
-    # Only short windows are sorted, not whole lines.
-    chosen = lines.select("doc_id", "line", F.slice("words", start, WINDOW_WORDS).alias("words"))
-    chosen = chosen.orderBy(order, "doc_id", "line").limit(2 * ORDINARY)
-    ordinary = chosen.where(~F.arrays_overlap(_pairs(F.col("words")), known)).select(
-        F.lit(0).alias("label"), "words", F.pmod(order, F.lit(2)).alias("half")
-    )
-    ordinary = stored(ordinary, "ordinary_paragraphs")
-    plain = sorted(r.words for r in ordinary.where("half = 0").select("words").collect())  # at most ORDINARY * 2 short windows
+    words, pairs = _vocabulary(notices)
+    ordinary = stored(ordinary_windows(docs), "ordinary_windows")
+    listed = ordinary.select(F.explode("terms").alias("word"), "count").where(F.col("word").isin([OTHER, *words]))
+    often = {r.word: r.total for r in listed.groupBy("word").agg(F.sum("count").alias("total")).orderBy("word").collect()}
+    total = ordinary.agg(F.sum("count")).first()[0] or 0
     wording = [(r.label, r.words) for r in notices.select("label", _words(F.col("notice")).alias("words")).collect()]
-    rows = [*_copies(wording, plain), *((0, words) for words in plain), (0, [])]
-    learnt = spark.createDataFrame(rows, "label int, words array<string>")
-    model = LogisticRegression(regParam=1e-4, maxIter=60).fit(_terms(learnt.coalesce(1)))
-    unseen = _with_family(model.transform(_terms(ordinary.where("half = 1"))))
-    limit = unseen.agg(F.percentile("chance", F.lit(CALIBRATED))).first()[0] or 0.0
+    copies = spark.createDataFrame([*_copies(wording, often), (0, [])], "label int, words array<string>")
+    ordinary = _features(ordinary, words, pairs)
+    weight = F.col("count") * min(1.0, ORDINARY / max(1, total))
+    learnt = _terms(copies.coalesce(1), words, pairs).select("label", "features", F.lit(1.0).alias("weight")).unionByName(
+        ordinary.select(F.lit(0).alias("label"), "features", weight.alias("weight"))
+    )
+    model = LogisticRegression(regParam=1e-4, maxIter=60, weightCol="weight").fit(learnt)
+    # Rounded, so that there are few different values whatever the size of the corpus.
+    chance = F.round("chance", 4)
+    limit = _with_family(model.transform(ordinary)).agg(F.percentile(chance, F.lit(CALIBRATED), F.col("count"))).first()[0] or 0.0
     return model, max(0.5, limit)
 
 
@@ -252,12 +281,12 @@ def find_notices(docs: DataFrame, model: LogisticRegressionModel, limit: float)
     lines = docs.select("doc_id", F.posexplode(words).alias("line", "words")).where("words IS NOT NULL")
     notices = _notices(docs.sparkSession)
     # A window without a telling word pair cannot share enough, so it needs no prediction.
-    known = _known_pairs(notices)
+    known = F.lit(_known_pairs(notices))
     lines = lines.where(F.arrays_overlap(_pairs(F.col("words")), known))
-    rows = lines.select("doc_id", "line", F.posexplode(_windows(F.col("words"))).alias("window", "wide"))
+    rows = lines.select("doc_id", "line", F.posexplode(_windows(F.col("words"), WINDOW_WORDS + NAME_WORDS)).alias("window", "wide"))
     rows = rows.withColumn("words", F.slice("wide", 1, WINDOW_WORDS))
     rows = rows.where(F.arrays_overlap(_pairs(F.col("words")), known))
-    likely = _with_family(model.transform(_terms(rows))).where(F.col("chance") >= limit)
+    likely = _with_family(model.transform(_terms(rows, *_vocabulary(notices)))).where(F.col("chance") >= limit)
     own = F.array_distinct(_pairs(F.col("words")))
     shared = F.transform(
         "notices", lambda n: F.size(F.array_intersect(n, F.col("own"))) / F.greatest(F.lit(1), F.least(F.size(n), F.size("own")))

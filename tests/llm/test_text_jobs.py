@@ -161,6 +161,15 @@ def test_licence_notices_are_found(documents, no_documents):
     assert licenses.find_notices(no_documents, *licenses.train(no_documents)).count() == 0
 
 
+def test_licences_are_learnt_from_every_window(documents):
+    lines = ["Plain words (about topics) stand in this line", "", "--", " ".join(f"w{i}" for i in range(31)), "Released under the MIT License.", "x, of the y"]
+    docs = documents([(i, "\n".join(lines)) for i in range(9_000)] + [(9_000, None), (9_001, "")])
+    got = {tuple(sorted(r.terms)): r["count"] for r in licenses.ordinary_windows(docs).collect()}
+    # The long line has windows at its words 0, 6, 12, 18 and 24; the last holds seven words.  A notice is not ordinary.
+    assert got[("*",) * 12] == 4 * 9_000 and got[("*",) * 7] == 9_000
+    assert got[("*", "*", "of", "of the", "the")] == 9_000 and sum(got.values()) == 7 * 9_000
+
+
 def test_licence_notices_inside_a_line_are_found(documents):
     plain = [(i, f"Plain words about topic {i} stand in this line.\nThe weather of day {i} was fine and dry.") for i in range(40)]
     notices = {
